@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from ledgerflow.plans.cleaning import clean_transactions, orphan_transactions
 from ledgerflow.plans.reports import avg_loan_by_district
 from ledgerflow.sources.readers import load_tables, read_csv
-from ledgerflow.sources.sinks import write_csv, write_parquet
+from ledgerflow.sources.sinks import spread_small_input, write_csv, write_parquet
 
 CLEANED_FOLDER = "cleaned-transactions.parquet.gzip"
 QUARANTINE_FOLDER = "quarantine/orphan-transactions.parquet.gzip"
@@ -41,9 +41,24 @@ def output_paths(output_root: str) -> dict[str, str]:
     }
 
 
+def _spread(df: DataFrame, postings: DataFrame) -> DataFrame:
+    parallelism = postings.sparkSession.sparkContext.defaultParallelism
+    return spread_small_input(df, postings, parallelism, "trans_id")
+
+
 def write_cleaned_transactions(postings: DataFrame, accounts: DataFrame, path: str) -> None:
-    """Cleaned transactions as gzip-coded Parquet, one part file per task."""
-    write_parquet(clean_transactions(postings, accounts), path, compression="gzip")
+    """Cleaned transactions as gzip-coded Parquet, one part file per task.
+
+    ``postings`` should be the table as scanned, so that a small input can
+    be spread over the cluster before the gzip write (see
+    ``spread_small_input``); large inputs are written straight from the join.
+    """
+    write_parquet(_spread(clean_transactions(postings, accounts), postings), path, compression="gzip")
+
+
+def write_orphan_transactions(postings: DataFrame, accounts: DataFrame, path: str) -> None:
+    """The postings cleaning drops, with the reason, as gzip-coded Parquet."""
+    write_parquet(_spread(orphan_transactions(postings, accounts), postings), path, compression="gzip")
 
 
 def write_loan_report(loans: DataFrame, accounts: DataFrame, path: str) -> None:
@@ -72,7 +87,7 @@ def run(
     postings, accounts = tables["postings"], tables["accounts"]
     write_cleaned_transactions(postings, accounts, paths["cleaned_transactions"])
     if quarantine:
-        write_parquet(orphan_transactions(postings, accounts), paths["orphan_transactions"])
+        write_orphan_transactions(postings, accounts, paths["orphan_transactions"])
     write_loan_report(tables["loans"], accounts, paths["avg_loan_by_district"])
     if not quarantine:
         del paths["orphan_transactions"]
