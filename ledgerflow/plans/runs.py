@@ -20,7 +20,7 @@ from ledgerflow.operators.relational import (
     lookup,
     replace_values as recode_values,
 )
-from ledgerflow.plans import activity, cleaning, etl, quality, reports
+from ledgerflow.plans import activity, cleaning, etl, model, quality, reports
 from ledgerflow.session import scratch_folder
 from ledgerflow.sources.readers import load_tables, read_csv, read_table
 from ledgerflow.sources.sinks import write_csv, write_parquet
@@ -282,6 +282,12 @@ def order_totals_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     return activity.order_totals_by_symbol(read_table(spark, root, "payment_orders"))
 
 
+def loan_status_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the arrears model on the labelled loans and score every loan."""
+    tables = _open(spark, root, "loans", "accounts", "districts", "postings", "dispositions", "holders")
+    return model.loan_status_model(*tables)
+
+
 # Data quality -----------------------------------------------------------------
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
