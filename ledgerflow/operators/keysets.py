@@ -1,0 +1,94 @@
+"""Reference checks decided on key sets, so the big table is not shuffled.
+
+Checking every posting against accounts with a join shuffles all of
+postings by account. But whether a row survives depends only on its key,
+and the keys that do *not* resolve are few (orphans are the exception).
+So the check is made once on distinct keys:
+
+1. distinct non-null child keys (a partial aggregate: a hot key is one row
+   per task before the shuffle),
+2. minus the parent keys (an anti join of two key-sized tables),
+3. materialized with a reliable checkpoint and counted.
+
+If the unresolved keys fit the session's broadcast budget, rows are kept or
+quarantined by a broadcast anti / left join against that small set: one
+pass over the big table, no shuffle, no skew. Otherwise the caller falls
+back to the ordinary semi / anti join against the parent, which Spark runs
+as a sort-merge join with adaptive skew splitting.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerflow.session import checkpoint_root
+
+# Conservative in-memory cost of one key in a broadcast hash relation.
+BYTES_PER_KEY = 32
+
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+          "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; 0 or less means never broadcast."""
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB").strip().lower()
+    match = re.fullmatch(r"(-?\d+)\s*([a-z]*)", text)
+    if not match or match.group(2) not in _UNITS:
+        raise ValueError(f"cannot read spark.sql.autoBroadcastJoinThreshold={text!r}")
+    return int(match.group(1)) * _UNITS[match.group(2)]
+
+
+def unresolved_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Distinct non-null ``key`` values of ``child`` that no ``parent`` row carries (lazy)."""
+    keys = child.select(key).where(F.col(key).isNotNull()).distinct()
+    return keys.join(parent.select(key), on=key, how="left_anti")
+
+
+def small_unresolved_keys(
+    child: DataFrame, parent: DataFrame, key: str, budget_bytes: int | None = None
+) -> DataFrame | None:
+    """The unresolved keys, checkpointed, when they fit the broadcast budget; else None.
+
+    Runs two small jobs (count, then checkpoint of the cached keys). The
+    checkpoint lives under the session's checkpoint folder, so the key set
+    survives the loss of any executor without recomputing it.
+    """
+    spark = child.sparkSession
+    budget = broadcast_budget(spark) if budget_bytes is None else budget_bytes
+    if budget <= 0:
+        return None
+    missing = unresolved_keys(child, parent, key).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if missing.count() * BYTES_PER_KEY > budget:
+            return None
+        checkpoint_root(spark)
+        return missing.checkpoint(eager=True)
+    finally:
+        missing.unpersist()
+
+
+def keep_resolved(child: DataFrame, unresolved: DataFrame, key: str) -> DataFrame:
+    """Child rows with a non-null key outside ``unresolved``: a broadcast anti join.
+
+    Equal to a semi join of ``child`` with the parent the keys were checked
+    against; the key column comes first, as in that semi join.
+    """
+    return child.where(F.col(key).isNotNull()).join(F.broadcast(unresolved), on=key, how="left_anti")
+
+
+def keep_unresolved(child: DataFrame, unresolved: DataFrame, key: str, reason: str = "reason") -> DataFrame:
+    """Child rows whose key is null or in ``unresolved``, columns in child order, with the reason."""
+    entity = key[: -len("_id")] if key.endswith("_id") else key
+    flagged = child.join(F.broadcast(unresolved.withColumn("_unresolved", F.lit(True))), on=key, how="left")
+    dropped = flagged.where(F.col(key).isNull() | F.col("_unresolved").isNotNull())
+    return dropped.select(
+        *[F.col(c) for c in child.columns],
+        F.when(F.col(key).isNull(), F.lit(f"null_{entity}"))
+        .otherwise(F.lit(f"unknown_{entity}"))
+        .alias(reason),
+    )

@@ -7,35 +7,48 @@ complement, with the reason, so cleaned plus quarantined rows always add up
 to the input.
 
 Scale: postings is by far the largest table and accounts grows with it, so
-neither side is assumed broadcastable. The existence test is a semi join on
-``account_id``; Spark broadcasts the accounts keys when their measured size
-allows and otherwise shuffles both sides, splitting the partition of a hot
-account into several tasks (adaptive skew handling). Filters on postings
-columns are pushed below the join into the Parquet scan.
+neither side is assumed broadcastable. When the caller passes the small set
+of unresolved account keys (``operators.keysets.small_unresolved_keys``),
+both outputs are broadcast joins against that set: one pass over postings,
+no shuffle. Without it the existence test is a semi join on ``account_id``;
+Spark broadcasts the accounts keys when their measured size allows and
+otherwise shuffles both sides, splitting the partition of a hot account into
+several tasks (adaptive skew handling). Filters on postings columns are
+pushed below the join into the Parquet scan either way.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerflow.catalog import CARDS, DISPOSITIONS, PAYMENT_ORDERS
 from ledgerflow.functions.columns import TYPE_FIXES
+from ledgerflow.operators.keysets import keep_resolved, keep_unresolved
 from ledgerflow.operators.relational import filter_existing, missing_parent, replace_values
 
 
-def clean_transactions(postings: DataFrame, accounts: DataFrame) -> DataFrame:
+def clean_transactions(
+    postings: DataFrame, accounts: DataFrame, unresolved: DataFrame | None = None
+) -> DataFrame:
     """Postings with the type fixed, restricted to existing accounts.
 
     Output: ``account_id`` first, then the other ten postings columns in
     declared order. Only ``type`` changes, and only when exactly ``PRJIEM``.
+    ``unresolved``, when given, is the small set of posting account keys
+    missing from ``accounts``; the result is the same, without a shuffle.
     """
     fixed = replace_values(postings, TYPE_FIXES, ["type"])
+    if unresolved is not None:
+        return keep_resolved(fixed, unresolved, "account_id")
     return filter_existing(fixed, accounts, "account_id")
 
 
-def orphan_transactions(postings: DataFrame, accounts: DataFrame) -> DataFrame:
+def orphan_transactions(
+    postings: DataFrame, accounts: DataFrame, unresolved: DataFrame | None = None
+) -> DataFrame:
     """The postings that cleaning drops, exactly as stored, plus ``reason``."""
+    if unresolved is not None:
+        return keep_unresolved(postings, unresolved, "account_id")
     return missing_parent(postings, accounts, "account_id")
 
 
@@ -61,24 +74,6 @@ def clean_cards(cards: DataFrame, dispositions: DataFrame) -> DataFrame:
     return filter_existing(cards, dispositions, "disp_id").select(*CARDS.column_names)
 
 
-def split_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every posting once, type fixed, tagged ``kept`` true or false.
-
-    One left join against the distinct account keys serves both the cleaned
-    output and the quarantine, which is how the batch job writes both from a
-    single shuffle of postings.
-    """
-    keys = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
-    tagged = replace_values(postings, TYPE_FIXES, ["type"]).join(
-        keys.withColumn("_found", F.lit(True)), on="account_id", how="left"
-    )
-    return tagged.select(
-        "account_id",
-        *[c for c in postings.columns if c != "account_id"],
-        F.coalesce(F.col("_found"), F.lit(False)).alias("kept"),
-    )
-
-
 # Reference SQL (DuckDB dialect) over views named after the tables.
 CLEAN_TRANSACTIONS_SQL = """
 SELECT account_id, trans_id, date,

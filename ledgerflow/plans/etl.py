@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from ledgerflow.operators.keysets import small_unresolved_keys
 from ledgerflow.plans.cleaning import clean_transactions, orphan_transactions
 from ledgerflow.plans.reports import avg_loan_by_district
 from ledgerflow.sources.readers import load_tables, read_csv
@@ -46,19 +47,25 @@ def _spread(df: DataFrame, postings: DataFrame) -> DataFrame:
     return spread_small_input(df, postings, parallelism, "trans_id")
 
 
-def write_cleaned_transactions(postings: DataFrame, accounts: DataFrame, path: str) -> None:
+def write_cleaned_transactions(
+    postings: DataFrame, accounts: DataFrame, path: str, unresolved: DataFrame | None = None
+) -> None:
     """Cleaned transactions as gzip-coded Parquet, one part file per task.
 
     ``postings`` should be the table as scanned, so that a small input can
     be spread over the cluster before the gzip write (see
     ``spread_small_input``); large inputs are written straight from the join.
     """
-    write_parquet(_spread(clean_transactions(postings, accounts), postings), path, compression="gzip")
+    cleaned = clean_transactions(postings, accounts, unresolved)
+    write_parquet(_spread(cleaned, postings), path, compression="gzip")
 
 
-def write_orphan_transactions(postings: DataFrame, accounts: DataFrame, path: str) -> None:
+def write_orphan_transactions(
+    postings: DataFrame, accounts: DataFrame, path: str, unresolved: DataFrame | None = None
+) -> None:
     """The postings cleaning drops, with the reason, as gzip-coded Parquet."""
-    write_parquet(_spread(orphan_transactions(postings, accounts), postings), path, compression="gzip")
+    dropped = orphan_transactions(postings, accounts, unresolved)
+    write_parquet(_spread(dropped, postings), path, compression="gzip")
 
 
 def write_loan_report(loans: DataFrame, accounts: DataFrame, path: str) -> None:
@@ -85,9 +92,12 @@ def run(
     tables = load_tables(spark, input_root, fmt=fmt)
     paths = output_paths(output_root)
     postings, accounts = tables["postings"], tables["accounts"]
-    write_cleaned_transactions(postings, accounts, paths["cleaned_transactions"])
+    # One check of the posting keys serves both writes; when the unresolved
+    # keys are few, neither write shuffles postings.
+    unresolved = small_unresolved_keys(postings, accounts, "account_id")
+    write_cleaned_transactions(postings, accounts, paths["cleaned_transactions"], unresolved)
     if quarantine:
-        write_orphan_transactions(postings, accounts, paths["orphan_transactions"])
+        write_orphan_transactions(postings, accounts, paths["orphan_transactions"], unresolved)
     write_loan_report(tables["loans"], accounts, paths["avg_loan_by_district"])
     if not quarantine:
         del paths["orphan_transactions"]

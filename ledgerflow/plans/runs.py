@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.catalog import spec
 from ledgerflow.functions.columns import TYPE_FIXES
+from ledgerflow.operators.keysets import keep_resolved, small_unresolved_keys
 from ledgerflow.operators.relational import (
     distinct_keys as distinct_key_values,
     filter_existing as keep_existing,
@@ -22,7 +23,7 @@ from ledgerflow.operators.relational import (
 )
 from ledgerflow.plans import activity, cleaning, etl, model, quality, reports
 from ledgerflow.session import scratch_folder
-from ledgerflow.sources.readers import load_tables, read_csv, read_table
+from ledgerflow.sources.readers import as_uri, load_tables, read_csv, read_table
 from ledgerflow.sources.sinks import write_csv, write_parquet
 
 
@@ -75,11 +76,7 @@ def uri_roots(spark: SparkSession, root: str) -> DataFrame:
 
     A root without a scheme is taken as a local folder (``file://``).
     """
-    input_root = root if "://" in root else f"file://{root}"
-    output_root = scratch_folder(spark, "uri-roots")
-    if "://" not in output_root:
-        output_root = f"file://{output_root}"
-    return copy_table(spark, input_root, output_root, "accounts")
+    return copy_table(spark, as_uri(root), as_uri(scratch_folder(spark, "uri-roots")), "accounts")
 
 
 def copy_table(spark: SparkSession, input_root: str, output_root: str, name: str) -> DataFrame:
@@ -131,7 +128,11 @@ def distinct_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_existing(spark: SparkSession, root: str) -> DataFrame:
     postings, accounts = _open(spark, root, "postings", "accounts")
-    return keep_existing(postings.select("account_id", "trans_id", "amount"), accounts, "account_id")
+    narrow = postings.select("account_id", "trans_id", "amount")
+    unresolved = small_unresolved_keys(postings, accounts, "account_id")
+    if unresolved is not None:
+        return keep_resolved(narrow, unresolved, "account_id")
+    return keep_existing(narrow, accounts, "account_id")
 
 
 def left_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -152,12 +153,14 @@ def sort_global(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
     postings, accounts = _open(spark, root, "postings", "accounts")
-    return cleaning.clean_transactions(postings, accounts)
+    unresolved = small_unresolved_keys(postings, accounts, "account_id")
+    return cleaning.clean_transactions(postings, accounts, unresolved)
 
 
 def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
     postings, accounts = _open(spark, root, "postings", "accounts")
-    return cleaning.orphan_transactions(postings, accounts)
+    unresolved = small_unresolved_keys(postings, accounts, "account_id")
+    return cleaning.orphan_transactions(postings, accounts, unresolved)
 
 
 def orphan_loans(spark: SparkSession, root: str) -> DataFrame:
@@ -325,7 +328,8 @@ def etl_rerun(spark: SparkSession, root: str) -> DataFrame:
 def write_cleaned_transactions(spark: SparkSession, root: str) -> DataFrame:
     postings, accounts = _open(spark, root, "postings", "accounts")
     target = scratch_folder(spark, "cleaned")
-    etl.write_cleaned_transactions(postings, accounts, target)
+    unresolved = small_unresolved_keys(postings, accounts, "account_id")
+    etl.write_cleaned_transactions(postings, accounts, target, unresolved)
     return spark.read.parquet(target)
 
 

@@ -59,23 +59,26 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints and scratch data.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Only a local-mode session without one gets a
-    fresh temporary folder; on a cluster a missing setting is an error,
-    because machine-local folders are not visible to every executor.
+    Read from the session: the context's checkpoint directory, else
+    ``spark.checkpoint.dir`` (which is then registered with the context so
+    ``DataFrame.checkpoint`` can use it). Only a local-mode session without
+    either gets a fresh temporary folder; on a cluster a missing setting is
+    an error, because machine-local folders are not visible to every
+    executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="ledgerflow-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
-        return root
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-    )
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not context.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        configured = tempfile.mkdtemp(prefix="ledgerflow-checkpoints-")
+    context.setCheckpointDir(configured)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

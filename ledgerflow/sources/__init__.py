@@ -2,6 +2,7 @@
 
 from ledgerflow.sources.readers import (
     FORMATS,
+    as_uri,
     bind_by_position,
     load_tables,
     read_csv,
@@ -12,6 +13,7 @@ from ledgerflow.sources.sinks import write_csv, write_csv_verbatim, write_parque
 
 __all__ = [
     "FORMATS",
+    "as_uri",
     "bind_by_position",
     "load_tables",
     "read_csv",

@@ -15,6 +15,8 @@ a plain projection.
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +77,13 @@ def bind_by_position(df: DataFrame, schema: StructType) -> DataFrame:
     return positional.select(*projected)
 
 
+def as_uri(root: str) -> str:
+    """``root`` with an explicit scheme; a bare path becomes a ``file://`` URI."""
+    if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", root):
+        return root
+    return "file://" + os.path.abspath(root)
+
+
 def table_path(root: str, table: TableSpec, fmt: str = "parquet") -> str:
     root = root.rstrip("/")
     if fmt == "parquet":
