@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import CREDIT_TYPES, DEBIT_TYPES, fixed_type, is_iso_day, sum_where
+from ledgerflow.session import checkpoint_root
 
 ARREARS = ("B", "D")
 SETTLED = ("A", "C")
@@ -181,9 +182,12 @@ def loan_status_model(
 ) -> DataFrame:
     """Train on the labelled loans and score every loan.
 
-    The feature table is persisted while the model trains, because the
-    optimizer makes many passes over it.
+    The feature table is checkpointed to the session's shared checkpoint
+    folder before training: the optimizer makes many passes over it, and a
+    lost executor then re-reads feature files instead of recomputing the
+    postings aggregates behind them.
     """
-    features = loan_features(loans, accounts, districts, postings, dispositions, holders).persist()
+    checkpoint_root(loans.sparkSession)
+    features = loan_features(loans, accounts, districts, postings, dispositions, holders).checkpoint()
     model = train_arrears_model(features)
     return score_loans(model, features)

@@ -145,8 +145,16 @@ def group_avg(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sort_global(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts in district order, null district first.
+
+    ``account_id`` breaks ties: the order by district is unchanged, and the
+    range partitioner can split a district that holds most accounts over
+    several tasks instead of sorting it in one.
+    """
     accounts = read_table(spark, root, "accounts")
-    return accounts.select("district_id", "account_id").orderBy(F.col("district_id").asc_nulls_first())
+    return accounts.select("district_id", "account_id").orderBy(
+        F.col("district_id").asc_nulls_first(), F.col("account_id").asc_nulls_first()
+    )
 
 
 # Cleaning -------------------------------------------------------------------
