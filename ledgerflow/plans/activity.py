@@ -83,6 +83,51 @@ def latest_balance_per_account(postings: DataFrame, accounts: DataFrame) -> Data
     )
 
 
+def month_end_balances(postings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Balance after the last cleaned posting of each account and calendar month.
+
+    The statement balance per month: over ``YYYY-MM-DD``-dated postings of
+    existing accounts, the last posting of a month is the one with the
+    greatest date, then the greatest ``trans_id``; among rows tied on both,
+    the greatest non-null balance. Like ``latest_balance_per_account`` this
+    is one ``max`` over a struct, computed partially in every task.
+    """
+    dated = _with_account(postings).where(is_iso_day("date"))
+    last = dated.groupBy("account_id", iso_month("date").alias("month")).agg(
+        F.max(F.struct("date", "trans_id", "balance")).alias("last")
+    )
+    return filter_existing(last, accounts, "account_id").select(
+        "account_id", "month", "last.date", "last.trans_id", "last.balance"
+    )
+
+
+def district_activity(postings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per home district: active accounts, their cleaned postings, credits and debits.
+
+    Each distinct (account, district) pair of accounts counts once; an
+    account listed under two districts counts in both. Postings are
+    aggregated per account first, so the join and the roll-up see one row
+    per account.
+    """
+    t = fixed_type("type")
+    per_account = _with_account(postings).groupBy("account_id").agg(
+        _rows().alias("postings"),
+        sum_where(t.isin(*CREDIT_TYPES), "amount").alias("credits"),
+        sum_where(t.isin(*DEBIT_TYPES), "amount").alias("debits"),
+    )
+    homes = accounts.where(F.col("account_id").isNotNull()).select("account_id", "district_id").distinct()
+    return (
+        homes.join(per_account, "account_id", "inner")
+        .groupBy("district_id")
+        .agg(
+            _rows().alias("active_accounts"),
+            F.sum("postings").alias("postings"),
+            F.sum("credits").alias("credits"),
+            F.sum("debits").alias("debits"),
+        )
+    )
+
+
 def monthly_volume_by_type(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Count and total amount of cleaned transactions per (month, fixed type)."""
     per_account = (
@@ -242,6 +287,33 @@ SELECT CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THE
 FROM cleaned GROUP BY 1, 2
 """
 
+MONTH_END_BALANCES_SQL = f"""
+WITH {_CLEANED}, ranked AS (
+  SELECT account_id, substr(date, 1, 7) AS month, date, trans_id, balance,
+         row_number() OVER (PARTITION BY account_id, substr(date, 1, 7)
+                            ORDER BY date DESC, trans_id DESC, balance DESC NULLS LAST) AS rn
+  FROM cleaned WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+)
+SELECT account_id, month, date, trans_id, balance FROM ranked WHERE rn = 1
+"""
+
+DISTRICT_ACTIVITY_SQL = """
+WITH homes AS (SELECT DISTINCT account_id, district_id FROM accounts WHERE account_id IS NOT NULL),
+fixed AS (
+  SELECT account_id, amount, CASE WHEN type = 'PRJIEM' THEN 'PRIJEM' ELSE type END AS type
+  FROM postings WHERE account_id IS NOT NULL
+), per AS (
+  SELECT account_id, count(*) AS postings,
+         sum(CASE WHEN type = 'PRIJEM' THEN amount END) AS credits,
+         sum(CASE WHEN type IN ('VYDAJ', 'VYBER') THEN amount END) AS debits
+  FROM fixed GROUP BY account_id
+)
+SELECT h.district_id, count(*) AS active_accounts, sum(p.postings) AS postings,
+       sum(p.credits) AS credits, sum(p.debits) AS debits
+FROM homes h JOIN per p ON h.account_id = p.account_id
+GROUP BY h.district_id
+"""
+
 COUNTERPARTY_BANK_TOTALS_SQL = f"""
 WITH {_CLEANED}
 SELECT bank, count(*) AS postings, sum(amount) AS amount_total, count(DISTINCT account) AS counterparties

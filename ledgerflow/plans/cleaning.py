@@ -63,6 +63,15 @@ def clean_payment_orders(payment_orders: DataFrame, accounts: DataFrame) -> Data
     return kept.select("account_id", *[c for c in PAYMENT_ORDERS.column_names if c != "account_id"])
 
 
+def orphan_payment_orders(payment_orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Standing orders whose paying account is null or unknown, with the reason.
+
+    The quarantine beside ``clean_payment_orders``: together they split the
+    orders table exactly.
+    """
+    return missing_parent(payment_orders, accounts, "account_id")
+
+
 def clean_dispositions(dispositions: DataFrame, holders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Dispositions whose holder and account both exist, columns in source order."""
     kept = filter_existing(filter_existing(dispositions, holders, "client_id"), accounts, "account_id")
@@ -107,6 +116,12 @@ FROM payment_orders
 WHERE account_id IN (SELECT account_id FROM accounts)
 """
 
+ORPHAN_PAYMENT_ORDERS_SQL = """
+SELECT o.*, CASE WHEN o.account_id IS NULL THEN 'null_account' ELSE 'unknown_account' END AS reason
+FROM payment_orders o
+WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = o.account_id)
+"""
+
 CLEAN_DISPOSITIONS_SQL = """
 SELECT disp_id, client_id, account_id, type
 FROM dispositions

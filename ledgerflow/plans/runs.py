@@ -181,6 +181,11 @@ def clean_payment_orders(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_payment_orders(orders, accounts)
 
 
+def orphan_payment_orders(spark: SparkSession, root: str) -> DataFrame:
+    orders, accounts = _open(spark, root, "payment_orders", "accounts")
+    return cleaning.orphan_payment_orders(orders, accounts)
+
+
 def clean_dispositions(spark: SparkSession, root: str) -> DataFrame:
     dispositions, holders, accounts = _open(spark, root, "dispositions", "holders", "accounts")
     return cleaning.clean_dispositions(dispositions, holders, accounts)
@@ -263,6 +268,16 @@ def latest_balance_per_account(spark: SparkSession, root: str) -> DataFrame:
     return activity.latest_balance_per_account(postings, accounts)
 
 
+def month_end_balances(spark: SparkSession, root: str) -> DataFrame:
+    postings, accounts = _open(spark, root, "postings", "accounts")
+    return activity.month_end_balances(postings, accounts)
+
+
+def district_activity(spark: SparkSession, root: str) -> DataFrame:
+    postings, accounts = _open(spark, root, "postings", "accounts")
+    return activity.district_activity(postings, accounts)
+
+
 def monthly_volume_by_type(spark: SparkSession, root: str) -> DataFrame:
     postings, accounts = _open(spark, root, "postings", "accounts")
     return activity.monthly_volume_by_type(postings, accounts)

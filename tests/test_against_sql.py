@@ -66,6 +66,9 @@ CASES = {
     runs.etl_rerun: cleaning.CLEAN_TRANSACTIONS_SQL,
     runs.write_cleaned_transactions: cleaning.CLEAN_TRANSACTIONS_SQL,
     runs.write_loan_report: reports.AVG_LOAN_BY_DISTRICT_SQL,
+    runs.orphan_payment_orders: cleaning.ORPHAN_PAYMENT_ORDERS_SQL,
+    runs.month_end_balances: activity.MONTH_END_BALANCES_SQL,
+    runs.district_activity: activity.DISTRICT_ACTIVITY_SQL,
 }
 
 SCALES = ["sf0.01", "odd"]
