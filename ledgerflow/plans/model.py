@@ -10,8 +10,9 @@ row per task before any shuffle and the model input has one row per loan.
 
 The label is the status trimmed and upper-cased: B or D is arrears, A or C
 is not, anything else (null, X) is unlabelled; unlabelled loans are scored
-but not trained on. Train and held-out rows are chosen by a hash of
-``loan_id``, so the split is the same on every run and on every retry of a
+but not trained on. By default the model learns from every labelled loan;
+for evaluation a share of loans can be held out, chosen by a hash of
+``loan_id`` so the split is the same on every run and on every retry of a
 lost task. The classifier is MLlib's logistic regression, trained with
 distributed L-BFGS over the feature rows.
 """
@@ -31,7 +32,6 @@ from ledgerflow.session import checkpoint_root
 
 ARREARS = ("B", "D")
 SETTLED = ("A", "C")
-HOLDOUT_PERCENT = 20
 
 DISTRICT_FIGURES = ["A4", "A10", "A11", "A12", "A13", "A14", "A15", "A16"]
 NUMERIC_FEATURES = [
@@ -57,8 +57,9 @@ def loan_features(
     postings: DataFrame,
     dispositions: DataFrame,
     holders: DataFrame,
+    holdout_percent: int = 0,
 ) -> DataFrame:
-    """One row per loans row: ids, status, label and the numeric features."""
+    """One row per loans row: ids, status, label, hold-out flag and the numeric features."""
     frequency = F.upper(F.trim(F.col("frequency")))
     homes = accounts.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         F.min("district_id").alias("district_id"),
@@ -112,7 +113,7 @@ def loan_features(
         "account_id",
         "status",
         label.alias("label"),
-        (F.abs(F.xxhash64("loan_id")) % 100 < HOLDOUT_PERCENT).alias("held_out"),
+        (F.abs(F.xxhash64("loan_id")) % 100 < F.lit(holdout_percent)).alias("held_out"),
         *[F.coalesce(_number(c), F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES],
         *[_number(c).isNull().cast("double").alias(f"{c}_missing") for c in NUMERIC_FEATURES],
     )
@@ -179,8 +180,9 @@ def loan_status_model(
     postings: DataFrame,
     dispositions: DataFrame,
     holders: DataFrame,
+    holdout_percent: int = 0,
 ) -> DataFrame:
-    """Train on the labelled loans and score every loan.
+    """Train on the labelled loans (less any held-out share) and score every loan.
 
     The feature table is checkpointed to the session's shared checkpoint
     folder before training: the optimizer makes many passes over it, and a
@@ -188,6 +190,8 @@ def loan_status_model(
     postings aggregates behind them.
     """
     checkpoint_root(loans.sparkSession)
-    features = loan_features(loans, accounts, districts, postings, dispositions, holders).checkpoint()
+    features = loan_features(
+        loans, accounts, districts, postings, dispositions, holders, holdout_percent
+    ).checkpoint()
     model = train_arrears_model(features)
     return score_loans(model, features)

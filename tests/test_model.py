@@ -17,6 +17,7 @@ def test_every_loan_is_scored(spark, data_dir):
     assert scored.select("loan_id").exceptAll(loans.select("loan_id")).count() == 0
     bounds = scored.agg(F.min("score"), F.max("score"), F.count(F.when(F.col("score").isNull(), 1))).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0 and bounds[2] == 0
+    assert scored.where("held_out").count() == 0, "all labelled loans are learned from by default"
 
 
 def test_learns_a_known_signal_on_held_out_loans(spark, data_dir):
@@ -39,7 +40,9 @@ def test_learns_a_known_signal_on_held_out_loans(spark, data_dir):
     holders = spark.createDataFrame([(i, "F", "1960-01-01", 1) for i in range(n)], HOLDERS.ddl())
     dispositions = spark.createDataFrame([(i, i, i, "OWNER") for i in range(n)], DISPOSITIONS.ddl())
     districts = read_table(spark, f"{data_dir}/sf0.001", "districts")
-    scored = model.loan_status_model(loans, accounts, districts, postings, dispositions, holders)
+    scored = model.loan_status_model(
+        loans, accounts, districts, postings, dispositions, holders, holdout_percent=20
+    )
     assert model.held_out_auc(scored) > 0.95
     held = scored.where("held_out")
     accuracy = held.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
