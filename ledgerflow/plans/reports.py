@@ -5,12 +5,16 @@ account's district through a left lookup that keeps orphan loans (they form
 the null district) and does not deduplicate accounts, then amounts are
 averaged per district and sorted with the null district first.
 
-Scale: loans and accounts both grow with the data, so the lookup is a
-sort-merge join unless Spark measures one side small enough to broadcast.
-Means are partial aggregates before the shuffle, so one district holding
-most accounts costs one row per task on the wire. Outputs are one row per
-district value: tiny and bounded by the district list, which is what makes
-the global sort and the single-partition rank window cheap.
+Scale: loans and accounts both grow with the data. The means never form
+the (loan, accounts row) pairs: loans are summed and counted per account,
+accounts rows are counted per (account, district), and the two small tables
+are joined and rolled up with each account's sums weighted by its number of
+rows in that district. This is the same arithmetic as averaging the pairs,
+but both sides are collapsed by map-side partial aggregation before any
+shuffle, so an account with many loans, or an account id copied over many
+accounts rows, is a single row by the time it reaches the join. Outputs are
+one row per district value: tiny and bounded by the district list, which is
+what makes the global sort and the single-partition rank window cheap.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import count_where, is_number
-from ledgerflow.operators.relational import group_avg, lookup
+from ledgerflow.operators.relational import lookup
 
 # Rank accuracy of the approximate quantiles: the returned element's rank is
 # within n / QUANTILE_ACCURACY of the exact one.
@@ -35,10 +39,45 @@ def pair_with_district(facts: DataFrame, accounts: DataFrame, columns: list[str]
     return lookup(facts.select("account_id", *columns), accounts, "account_id", ["district_id"])
 
 
+def district_totals(
+    facts: DataFrame, accounts: DataFrame, value: str, keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per (district, *keys): paired rows, non-null values and their sum, without forming pairs.
+
+    Pairing follows ``pair_with_district`` (every accounts row of the
+    account counts; null or unknown accounts form the null district). A
+    fact group pairs with k rows of a district, so it adds k times its row
+    count, value count and sum. Sums keep NaN, and are null when no
+    non-null value contributes.
+    """
+    per_account = facts.groupBy("account_id", *keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(value).alias("_values"),
+        F.sum(value).alias("_sum"),
+    )
+    homes = (
+        accounts.where(F.col("account_id").isNotNull())
+        .groupBy("account_id", "district_id")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    paired = per_account.join(homes, on="account_id", how="left")
+    copies = F.coalesce(F.col("_copies"), F.lit(1))
+    return paired.groupBy("district_id", *keys).agg(
+        F.sum(F.col("_rows") * copies).alias("rows"),
+        F.sum(F.col("_values") * copies).alias("values"),
+        F.sum(F.col("_sum") * copies).alias("total"),
+    )
+
+
+def mean_of(totals: DataFrame) -> F.Column:
+    """The mean from ``district_totals`` columns: null when no value counted."""
+    return F.when(F.col("values") > 0, F.col("total") / F.col("values"))
+
+
 def loan_district_means(loans: DataFrame, accounts: DataFrame) -> DataFrame:
     """Unsorted mean loan amount per account district (null district included)."""
-    pairs = pair_with_district(loans, accounts, ["amount"])
-    return group_avg(pairs, "district_id", "amount", "average_amount")
+    totals = district_totals(loans, accounts, "amount")
+    return totals.select("district_id", mean_of(totals).alias("average_amount"))
 
 
 def avg_loan_by_district(loans: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -59,31 +98,32 @@ def avg_loan_by_district_named(loans: DataFrame, accounts: DataFrame, districts:
 
 def avg_loan_by_district_status(loans: DataFrame, accounts: DataFrame) -> DataFrame:
     """Loan count and mean amount per (district, exact status)."""
-    pairs = pair_with_district(loans, accounts, ["amount", "status"])
-    return pairs.groupBy("district_id", "status").agg(
-        F.count(F.lit(1)).alias("loans"), F.avg("amount").alias("average_amount")
+    totals = district_totals(loans, accounts, "amount", ("status",))
+    return totals.select(
+        "district_id", "status", F.col("rows").alias("loans"), mean_of(totals).alias("average_amount")
     )
 
 
 def avg_loan_by_region(loans: DataFrame, accounts: DataFrame, districts: DataFrame) -> DataFrame:
     """Loan count and mean amount per region (A3) of the account's district."""
-    pairs = pair_with_district(loans, accounts, ["amount"])
+    totals = district_totals(loans, accounts, "amount")
     regions = districts.select("district_id", F.col("A3").alias("region"))
-    return (
-        pairs.join(regions, on="district_id", how="left")
+    by_region = (
+        totals.join(regions, on="district_id", how="left")
         .groupBy("region")
-        .agg(F.count(F.lit(1)).alias("loans"), F.avg("amount").alias("average_amount"))
+        .agg(F.sum("rows").alias("rows"), F.sum("values").alias("values"), F.sum("total").alias("total"))
+    )
+    return by_region.select(
+        "region", F.col("rows").alias("loans"), mean_of(by_region).alias("average_amount")
     )
 
 
 def avg_order_by_district(payment_orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Standing-order count and mean amount per payer-account district."""
-    pairs = pair_with_district(payment_orders, accounts, ["amount"])
-    return (
-        pairs.groupBy("district_id")
-        .agg(F.count(F.lit(1)).alias("orders"), F.avg("amount").alias("average_amount"))
-        .orderBy(F.col("district_id").asc_nulls_first())
-    )
+    totals = district_totals(payment_orders, accounts, "amount")
+    return totals.select(
+        "district_id", F.col("rows").alias("orders"), mean_of(totals).alias("average_amount")
+    ).orderBy(F.col("district_id").asc_nulls_first())
 
 
 def district_loan_rank(loans: DataFrame, accounts: DataFrame) -> DataFrame:
