@@ -46,7 +46,7 @@ def broadcast_budget(spark: SparkSession) -> int:
 def unresolved_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Distinct non-null ``key`` values of ``child`` that no ``parent`` row carries (lazy)."""
     keys = child.select(key).where(F.col(key).isNotNull()).distinct()
-    return keys.join(parent.select(key), on=key, how="left_anti")
+    return keys.join(parent.select(key).distinct(), on=key, how="left_anti")
 
 
 def small_unresolved_keys(

@@ -41,7 +41,12 @@ def filter_existing(child: DataFrame, parent: DataFrame, keys: str | Sequence[st
     Rows with a null key never match and are dropped; repeated parent keys
     never multiply a child row; repeated child rows stay repeated. The key
     columns come first, followed by the child's other columns in order.
-    Only the parent's key columns are read.
+    Only the parent's key columns are read. They are deliberately not
+    deduplicated: with the join sitting directly on the two shuffles,
+    adaptive execution can split the partition of a hot child key over
+    several tasks (an aggregate in between would prevent that), while
+    copies of a parent key cost only their sort, as a semi join keeps just
+    the first match.
     """
     on = _as_list(keys)
     return child.join(parent.select(*on), on=on, how="left_semi")

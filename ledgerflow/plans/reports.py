@@ -6,15 +6,16 @@ the null district) and does not deduplicate accounts, then amounts are
 averaged per district and sorted with the null district first.
 
 Scale: loans and accounts both grow with the data. The means never form
-the (loan, accounts row) pairs: loans are summed and counted per account,
-accounts rows are counted per (account, district), and the two small tables
-are joined and rolled up with each account's sums weighted by its number of
-rows in that district. This is the same arithmetic as averaging the pairs,
-but both sides are collapsed by map-side partial aggregation before any
-shuffle, so an account with many loans, or an account id copied over many
-accounts rows, is a single row by the time it reaches the join. Outputs are
-one row per district value: tiny and bounded by the district list, which is
-what makes the global sort and the single-partition rank window cheap.
+the (loan, accounts row) pairs one by one: accounts rows are first counted
+per (account, district), a partial aggregate that collapses an account id
+copied over many rows before any shuffle, and each loan then adds that copy
+count to its district once. The arithmetic is that of averaging the pairs.
+The loan side joins as it is; an account holding a large share of the loans
+is split across tasks by adaptive skew handling when the join is a
+sort-merge join, and needs nothing when the counted accounts are broadcast.
+Outputs are one row per district value: tiny and bounded by the district
+list, which is what makes the global sort and the single-partition rank
+window cheap.
 """
 
 from __future__ import annotations
@@ -42,30 +43,25 @@ def pair_with_district(facts: DataFrame, accounts: DataFrame, columns: list[str]
 def district_totals(
     facts: DataFrame, accounts: DataFrame, value: str, keys: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Per (district, *keys): paired rows, non-null values and their sum, without forming pairs.
+    """Per (district, *keys): paired rows, non-null values and their sum.
 
     Pairing follows ``pair_with_district`` (every accounts row of the
-    account counts; null or unknown accounts form the null district). A
-    fact group pairs with k rows of a district, so it adds k times its row
-    count, value count and sum. Sums keep NaN, and are null when no
-    non-null value contributes.
+    account counts; null or unknown accounts form the null district), but
+    the pairs are never formed one by one: accounts rows are first counted
+    per (account, district), and each fact adds that count to its district
+    once. Sums keep NaN, and are null when no non-null value contributes.
     """
-    per_account = facts.groupBy("account_id", *keys).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count(value).alias("_values"),
-        F.sum(value).alias("_sum"),
-    )
     homes = (
         accounts.where(F.col("account_id").isNotNull())
         .groupBy("account_id", "district_id")
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    paired = per_account.join(homes, on="account_id", how="left")
+    paired = facts.select("account_id", value, *keys).join(homes, on="account_id", how="left")
     copies = F.coalesce(F.col("_copies"), F.lit(1))
     return paired.groupBy("district_id", *keys).agg(
-        F.sum(F.col("_rows") * copies).alias("rows"),
-        F.sum(F.col("_values") * copies).alias("values"),
-        F.sum(F.col("_sum") * copies).alias("total"),
+        F.sum(copies).alias("rows"),
+        F.sum(F.when(F.col(value).isNotNull(), copies)).alias("values"),
+        F.sum(F.col(value) * copies).alias("total"),
     )
 
 

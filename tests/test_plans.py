@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators.keysets import broadcast_budget, small_unresolved_keys
 from ledgerflow.operators.relational import filter_existing
@@ -117,3 +118,33 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     counterparties = runs.counterparty_bank_totals(spark, f"{data_dir}/sf0.001")
     plan = counterparties._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(bank)" in plan
+
+
+def test_hot_account_loans_are_split_in_the_district_report(spark):
+    # Made-up loans where one account holds most rows; accounts are copied.
+    loans = spark.createDataFrame(
+        [(i, 1, float(i % 97)) for i in range(60_000)] + [(100_000 + i, 2 + i % 300, 5.0) for i in range(6_000)],
+        "loan_id bigint, account_id bigint, amount double",
+    ).repartition(8)
+    accounts = spark.createDataFrame(
+        [(a, a % 7) for a in range(1, 302)] + [(1, 3)] * 50, "account_id bigint, district_id bigint"
+    )
+    from ledgerflow.plans.reports import loan_district_means, pair_with_district
+
+    with settings(
+        spark,
+        spark__sql__autoBroadcastJoinThreshold="-1",
+        spark__sql__adaptive__autoBroadcastJoinThreshold="-1",
+        spark__sql__adaptive__skewJoin__skewedPartitionThresholdInBytes="1KB",
+        spark__sql__adaptive__skewJoin__skewedPartitionFactor="2",
+        spark__sql__adaptive__advisoryPartitionSizeInBytes="16KB",
+        spark__sql__adaptive__coalescePartitions__enabled="false",
+    ):
+        means = loan_district_means(loans, accounts)
+        plan = final_plan(means)
+        assert "SortMergeJoin" in plan and "skew=true" in plan
+        got = {r.district_id: r.average_amount for r in means.collect()}
+    pairs = pair_with_district(loans, accounts, ["amount"])
+    want = {r.district_id: r.m for r in pairs.groupBy("district_id").agg(F.avg("amount").alias("m")).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])) for k in want)
