@@ -2,7 +2,7 @@
 
 Each table is a fixed, ordered list of typed columns. Loading binds stored
 columns to these declarations by position, so the order below is part of the
-contract. Identifiers are 64-bit because production ids carry an entity
+stored format. Identifiers are 64-bit because production ids carry an entity
 prefix (for example 1000000001070) that does not fit in 32 bits. The
 ``not_null`` flags record what the source system declares; loading never
 enforces them (see ``plans.quality.not_null_violations``).
