@@ -40,24 +40,38 @@ def pair_with_district(facts: DataFrame, accounts: DataFrame, columns: list[str]
     return lookup(facts.select("account_id", *columns), accounts, "account_id", ["district_id"])
 
 
+def account_homes(accounts: DataFrame) -> DataFrame:
+    """Accounts rows counted per (account, district): ``account_id, district_id, copies``.
+
+    A partial aggregate, so an account id copied over many rows is one row
+    per task before the shuffle.
+    """
+    return (
+        accounts.where(F.col("account_id").isNotNull())
+        .groupBy("account_id", "district_id")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+
+
 def district_totals(
-    facts: DataFrame, accounts: DataFrame, value: str, keys: tuple[str, ...] = ()
+    facts: DataFrame,
+    accounts: DataFrame | None,
+    value: str,
+    keys: tuple[str, ...] = (),
+    homes: DataFrame | None = None,
 ) -> DataFrame:
     """Per (district, *keys): paired rows, non-null values and their sum.
 
     Pairing follows ``pair_with_district`` (every accounts row of the
     account counts; null or unknown accounts form the null district), but
     the pairs are never formed one by one: accounts rows are first counted
-    per (account, district), and each fact adds that count to its district
-    once. Sums keep NaN, and are null when no non-null value contributes.
+    per (account, district) (``account_homes``, or ``homes`` when already
+    computed), and each fact adds that count to its district once. Sums keep
+    NaN, and are null when no non-null value contributes.
     """
-    homes = (
-        accounts.where(F.col("account_id").isNotNull())
-        .groupBy("account_id", "district_id")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
-    paired = facts.select("account_id", value, *keys).join(homes, on="account_id", how="left")
-    copies = F.coalesce(F.col("_copies"), F.lit(1))
+    counted = homes if homes is not None else account_homes(accounts)
+    paired = facts.select("account_id", value, *keys).join(counted, on="account_id", how="left")
+    copies = F.coalesce(F.col("copies"), F.lit(1))
     return paired.groupBy("district_id", *keys).agg(
         F.sum(copies).alias("rows"),
         F.sum(F.when(F.col(value).isNotNull(), copies)).alias("values"),
