@@ -1,27 +1,32 @@
-"""Reference checks decided on key sets, so the big table is not shuffled.
-
-Checking every posting against accounts with a join shuffles all of
-postings by account. But whether a row survives depends only on its key,
-and the keys that do *not* resolve are few (orphans are the exception).
-So the check is made once on distinct keys:
-
-1. distinct non-null child keys (a partial aggregate: a hot key is one row
-   per task before the shuffle),
-2. minus the parent keys (an anti join of two key-sized tables),
-3. materialized with a reliable checkpoint and counted.
-
-If the unresolved keys fit the session's broadcast budget, rows are kept or
-quarantined by a broadcast anti / left join against that small set: one
-pass over the big table, no shuffle, no skew. Otherwise the caller falls
-back to the ordinary semi / anti join against the parent, which Spark runs
-as a sort-merge join with adaptive skew splitting.
+"""Reference checks decided by key-set sizes, so the big table is shuffled only when it must be.
+
+Keeping the child rows whose key exists in a parent (and quarantining the
+rest) is a join. Which join is cheapest depends on sizes that are only known
+at run time, so ``check_keys`` measures them, each with a bounded count that
+stops one key past the broadcast budget:
+
+1. **Parent keys fit the budget**: broadcast them. One pass over the child,
+   no shuffle.
+2. **Otherwise, the unresolved child keys fit**: whether a row survives
+   depends only on its key, and unknown keys are often few. The distinct
+   non-null child keys (a partial aggregate: a hot key is one row per task
+   before the shuffle) minus the parent keys (an anti join of two key-sized
+   tables) are checkpointed to the session's checkpoint folder and
+   broadcast. Again one pass over the child, no shuffle.
+3. **Otherwise**: an ordinary semi / anti join against the parent, which
+   Spark runs as a sort-merge join with adaptive skew splitting.
+
+Unknown ids that repeat (a few bad accounts) stay few however large the
+table grows; unknown ids that are mostly distinct grow with it and end in
+case 3. The measuring costs at most a scan of the key columns and
+key-sized shuffles, and nothing beyond the budget is gathered or cached.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,24 +57,26 @@ def unresolved_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 def small_unresolved_keys(
     child: DataFrame, parent: DataFrame, key: str, budget_bytes: int | None = None
 ) -> DataFrame | None:
-    """The unresolved keys, checkpointed, when they fit the broadcast budget; else None.
-
-    Runs two small jobs (count, then checkpoint of the cached keys). The
-    checkpoint lives under the session's checkpoint folder, so the key set
-    survives the loss of any executor without recomputing it.
-    """
+    """The unresolved keys, checkpointed, when they fit the broadcast budget; else None."""
     spark = child.sparkSession
-    budget = broadcast_budget(spark) if budget_bytes is None else budget_bytes
-    if budget <= 0:
+    most = _most_keys(spark, budget_bytes)
+    if most <= 0:
         return None
-    missing = unresolved_keys(child, parent, key).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if missing.count() * BYTES_PER_KEY > budget:
-            return None
-        checkpoint_root(spark)
-        return missing.checkpoint(eager=True)
-    finally:
-        missing.unpersist()
+    missing = unresolved_keys(child, parent, key)
+    if missing.limit(most + 1).count() > most:
+        return None
+    checkpoint_root(spark)
+    return missing.checkpoint(eager=True)
+
+
+def _most_keys(spark: SparkSession, budget_bytes: int | None) -> int:
+    budget = broadcast_budget(spark) if budget_bytes is None else budget_bytes
+    return budget // BYTES_PER_KEY if budget > 0 else 0
+
+
+def _reason(key: str) -> tuple[str, str]:
+    entity = key[: -len("_id")] if key.endswith("_id") else key
+    return f"null_{entity}", f"unknown_{entity}"
 
 
 def keep_resolved(child: DataFrame, unresolved: DataFrame, key: str) -> DataFrame:
@@ -83,12 +90,64 @@ def keep_resolved(child: DataFrame, unresolved: DataFrame, key: str) -> DataFram
 
 def keep_unresolved(child: DataFrame, unresolved: DataFrame, key: str, reason: str = "reason") -> DataFrame:
     """Child rows whose key is null or in ``unresolved``, columns in child order, with the reason."""
-    entity = key[: -len("_id")] if key.endswith("_id") else key
+    null_reason, unknown_reason = _reason(key)
     flagged = child.join(F.broadcast(unresolved.withColumn("_unresolved", F.lit(True))), on=key, how="left")
     dropped = flagged.where(F.col(key).isNull() | F.col("_unresolved").isNotNull())
     return dropped.select(
         *[F.col(c) for c in child.columns],
-        F.when(F.col(key).isNull(), F.lit(f"null_{entity}"))
-        .otherwise(F.lit(f"unknown_{entity}"))
-        .alias(reason),
+        F.when(F.col(key).isNull(), F.lit(null_reason)).otherwise(F.lit(unknown_reason)).alias(reason),
     )
+
+
+@dataclass(frozen=True)
+class KeyCheck:
+    """How child keys are tested against a parent, chosen from measured sizes.
+
+    At most one of ``parent_keys`` (all parent keys, within the budget) and
+    ``unresolved`` (child keys missing from the parent, within the budget)
+    is set; with neither, the test is a plain semi / anti join.
+    """
+
+    key: str
+    parent_keys: DataFrame | None = None
+    unresolved: DataFrame | None = None
+
+    @property
+    def strategy(self) -> str:
+        if self.parent_keys is not None:
+            return "broadcast parent keys"
+        if self.unresolved is not None:
+            return "broadcast unresolved keys"
+        return "shuffle join"
+
+    def keep(self, child: DataFrame, parent: DataFrame) -> DataFrame:
+        """Child rows whose key equals some parent key; the key column first."""
+        if self.parent_keys is not None:
+            return child.join(F.broadcast(self.parent_keys), on=self.key, how="left_semi")
+        if self.unresolved is not None:
+            return keep_resolved(child, self.unresolved, self.key)
+        return child.join(parent.select(self.key), on=self.key, how="left_semi")
+
+    def drop(self, child: DataFrame, parent: DataFrame, reason: str = "reason") -> DataFrame:
+        """Child rows whose key is null or equals no parent key, in child order, with the reason."""
+        if self.unresolved is not None:
+            return keep_unresolved(child, self.unresolved, self.key, reason)
+        keys = F.broadcast(self.parent_keys) if self.parent_keys is not None else parent.select(self.key)
+        null_reason, unknown_reason = _reason(self.key)
+        dropped = child.join(keys, on=self.key, how="left_anti")
+        return dropped.select(
+            *[F.col(c) for c in child.columns],
+            F.when(F.col(self.key).isNull(), F.lit(null_reason)).otherwise(F.lit(unknown_reason)).alias(reason),
+        )
+
+
+def check_keys(child: DataFrame, parent: DataFrame, key: str, budget_bytes: int | None = None) -> KeyCheck:
+    """Measure the key sets and pick the cheapest exact test (see the module notes)."""
+    spark = child.sparkSession
+    most = _most_keys(spark, budget_bytes)
+    if most <= 0:
+        return KeyCheck(key)
+    parent_keys = parent.select(key).where(F.col(key).isNotNull())
+    if parent_keys.limit(most + 1).count() <= most:
+        return KeyCheck(key, parent_keys=parent_keys)
+    return KeyCheck(key, unresolved=small_unresolved_keys(child, parent, key, budget_bytes))

@@ -7,14 +7,15 @@ complement, with the reason, so cleaned plus quarantined rows always add up
 to the input.
 
 Scale: postings is by far the largest table and accounts grows with it, so
-neither side is assumed broadcastable. When the caller passes the small set
-of unresolved account keys (``operators.keysets.small_unresolved_keys``),
-both outputs are broadcast joins against that set: one pass over postings,
-no shuffle. Without it the existence test is a semi join on ``account_id``;
-Spark broadcasts the accounts keys when their measured size allows and
-otherwise shuffles both sides, splitting the partition of a hot account into
-several tasks (adaptive skew handling). Filters on postings columns are
-pushed below the join into the Parquet scan either way.
+neither side is assumed broadcastable. When the caller passes a
+``KeyCheck`` (``operators.keysets.check_keys``), the existence test uses
+whichever exact join the measured key-set sizes allow: a broadcast of the
+accounts keys, a broadcast of the few unresolved posting keys, or a
+sort-merge semi join. Without one it is a semi join on ``account_id``, and
+Spark decides from its own size estimate. In the sort-merge case adaptive
+execution splits the partition of a hot account over several tasks. Filters
+on postings columns are pushed below the join into the Parquet scan either
+way.
 """
 
 from __future__ import annotations
@@ -23,32 +24,32 @@ from pyspark.sql import DataFrame
 
 from ledgerflow.catalog import CARDS, DISPOSITIONS, PAYMENT_ORDERS
 from ledgerflow.functions.columns import TYPE_FIXES
-from ledgerflow.operators.keysets import keep_resolved, keep_unresolved
+from ledgerflow.operators.keysets import KeyCheck
 from ledgerflow.operators.relational import filter_existing, missing_parent, replace_values
 
 
 def clean_transactions(
-    postings: DataFrame, accounts: DataFrame, unresolved: DataFrame | None = None
+    postings: DataFrame, accounts: DataFrame, check: KeyCheck | None = None
 ) -> DataFrame:
     """Postings with the type fixed, restricted to existing accounts.
 
     Output: ``account_id`` first, then the other ten postings columns in
     declared order. Only ``type`` changes, and only when exactly ``PRJIEM``.
-    ``unresolved``, when given, is the small set of posting account keys
-    missing from ``accounts``; the result is the same, without a shuffle.
+    ``check`` picks the join from measured key-set sizes; the rows are the
+    same whichever it picks.
     """
     fixed = replace_values(postings, TYPE_FIXES, ["type"])
-    if unresolved is not None:
-        return keep_resolved(fixed, unresolved, "account_id")
+    if check is not None:
+        return check.keep(fixed, accounts)
     return filter_existing(fixed, accounts, "account_id")
 
 
 def orphan_transactions(
-    postings: DataFrame, accounts: DataFrame, unresolved: DataFrame | None = None
+    postings: DataFrame, accounts: DataFrame, check: KeyCheck | None = None
 ) -> DataFrame:
     """The postings that cleaning drops, exactly as stored, plus ``reason``."""
-    if unresolved is not None:
-        return keep_unresolved(postings, unresolved, "account_id")
+    if check is not None:
+        return check.drop(postings, accounts)
     return missing_parent(postings, accounts, "account_id")
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from ledgerflow.operators.keysets import small_unresolved_keys
+from ledgerflow.operators.keysets import KeyCheck, check_keys
 from ledgerflow.plans.cleaning import clean_transactions, orphan_transactions
 from ledgerflow.plans.reports import avg_loan_by_district
 from ledgerflow.sources.readers import load_tables, read_csv
@@ -48,7 +48,7 @@ def _spread(df: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def write_cleaned_transactions(
-    postings: DataFrame, accounts: DataFrame, path: str, unresolved: DataFrame | None = None
+    postings: DataFrame, accounts: DataFrame, path: str, check: KeyCheck | None = None
 ) -> None:
     """Cleaned transactions as gzip-coded Parquet, one part file per task.
 
@@ -56,15 +56,15 @@ def write_cleaned_transactions(
     be spread over the cluster before the gzip write (see
     ``spread_small_input``); large inputs are written straight from the join.
     """
-    cleaned = clean_transactions(postings, accounts, unresolved)
+    cleaned = clean_transactions(postings, accounts, check)
     write_parquet(_spread(cleaned, postings), path, compression="gzip")
 
 
 def write_orphan_transactions(
-    postings: DataFrame, accounts: DataFrame, path: str, unresolved: DataFrame | None = None
+    postings: DataFrame, accounts: DataFrame, path: str, check: KeyCheck | None = None
 ) -> None:
     """The postings cleaning drops, with the reason, as gzip-coded Parquet."""
-    dropped = orphan_transactions(postings, accounts, unresolved)
+    dropped = orphan_transactions(postings, accounts, check)
     write_parquet(_spread(dropped, postings), path, compression="gzip")
 
 
@@ -92,12 +92,13 @@ def run(
     tables = load_tables(spark, input_root, fmt=fmt)
     paths = output_paths(output_root)
     postings, accounts = tables["postings"], tables["accounts"]
-    # One check of the posting keys serves both writes; when the unresolved
-    # keys are few, neither write shuffles postings.
-    unresolved = small_unresolved_keys(postings, accounts, "account_id")
-    write_cleaned_transactions(postings, accounts, paths["cleaned_transactions"], unresolved)
+    # One measurement of the key sets serves both writes; unless both the
+    # accounts keys and the unresolved posting keys are large, neither
+    # write shuffles postings.
+    check = check_keys(postings, accounts, "account_id")
+    write_cleaned_transactions(postings, accounts, paths["cleaned_transactions"], check)
     if quarantine:
-        write_orphan_transactions(postings, accounts, paths["orphan_transactions"], unresolved)
+        write_orphan_transactions(postings, accounts, paths["orphan_transactions"], check)
     write_loan_report(tables["loans"], accounts, paths["avg_loan_by_district"])
     if not quarantine:
         del paths["orphan_transactions"]

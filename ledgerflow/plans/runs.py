@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.catalog import spec
 from ledgerflow.functions.columns import TYPE_FIXES
-from ledgerflow.operators.keysets import keep_resolved, small_unresolved_keys
+from ledgerflow.operators.keysets import check_keys
 from ledgerflow.operators.relational import (
     distinct_keys as distinct_key_values,
-    filter_existing as keep_existing,
     group_avg as mean_by_group,
     lookup,
     replace_values as recode_values,
@@ -129,10 +128,7 @@ def distinct_keys(spark: SparkSession, root: str) -> DataFrame:
 def filter_existing(spark: SparkSession, root: str) -> DataFrame:
     postings, accounts = _open(spark, root, "postings", "accounts")
     narrow = postings.select("account_id", "trans_id", "amount")
-    unresolved = small_unresolved_keys(postings, accounts, "account_id")
-    if unresolved is not None:
-        return keep_resolved(narrow, unresolved, "account_id")
-    return keep_existing(narrow, accounts, "account_id")
+    return check_keys(postings, accounts, "account_id").keep(narrow, accounts)
 
 
 def left_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -161,14 +157,12 @@ def sort_global(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
     postings, accounts = _open(spark, root, "postings", "accounts")
-    unresolved = small_unresolved_keys(postings, accounts, "account_id")
-    return cleaning.clean_transactions(postings, accounts, unresolved)
+    return cleaning.clean_transactions(postings, accounts, check_keys(postings, accounts, "account_id"))
 
 
 def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
     postings, accounts = _open(spark, root, "postings", "accounts")
-    unresolved = small_unresolved_keys(postings, accounts, "account_id")
-    return cleaning.orphan_transactions(postings, accounts, unresolved)
+    return cleaning.orphan_transactions(postings, accounts, check_keys(postings, accounts, "account_id"))
 
 
 def orphan_loans(spark: SparkSession, root: str) -> DataFrame:
@@ -351,8 +345,7 @@ def etl_rerun(spark: SparkSession, root: str) -> DataFrame:
 def write_cleaned_transactions(spark: SparkSession, root: str) -> DataFrame:
     postings, accounts = _open(spark, root, "postings", "accounts")
     target = scratch_folder(spark, "cleaned")
-    unresolved = small_unresolved_keys(postings, accounts, "account_id")
-    etl.write_cleaned_transactions(postings, accounts, target, unresolved)
+    etl.write_cleaned_transactions(postings, accounts, target, check_keys(postings, accounts, "account_id"))
     return spark.read.parquet(target)
 
 

@@ -7,7 +7,7 @@ import contextlib
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.keysets import broadcast_budget, small_unresolved_keys
+from ledgerflow.operators.keysets import KeyCheck, broadcast_budget, check_keys, small_unresolved_keys
 from ledgerflow.operators.relational import filter_existing
 from ledgerflow.plans import activity, cleaning, runs
 from ledgerflow.sources.readers import read_table
@@ -46,14 +46,15 @@ def test_key_set_cleaning_does_not_shuffle_postings(spark, data_dir):
     postings, accounts = read_table(spark, root, "postings"), read_table(spark, root, "accounts")
     unresolved = small_unresolved_keys(postings, accounts, "account_id")
     assert unresolved is not None
-    for df in (
-        cleaning.clean_transactions(postings, accounts, unresolved),
-        cleaning.orphan_transactions(postings, accounts, unresolved),
-    ):
-        plan = final_plan(df)
-        assert "BroadcastHashJoin" in plan
-        assert "Exchange hashpartitioning" not in plan
-        assert "SortMergeJoin" not in plan
+    for check in (check_keys(postings, accounts, "account_id"), KeyCheck("account_id", unresolved=unresolved)):
+        for df in (
+            cleaning.clean_transactions(postings, accounts, check),
+            cleaning.orphan_transactions(postings, accounts, check),
+        ):
+            plan = final_plan(df)
+            assert "BroadcastHashJoin" in plan
+            assert "Exchange hashpartitioning" not in plan
+            assert "SortMergeJoin" not in plan
 
 
 def test_key_set_falls_back_beyond_the_budget(spark, data_dir):
@@ -62,6 +63,20 @@ def test_key_set_falls_back_beyond_the_budget(spark, data_dir):
     assert small_unresolved_keys(postings, accounts, "account_id", budget_bytes=1) is None
     with settings(spark, spark__sql__autoBroadcastJoinThreshold="-1"):
         assert small_unresolved_keys(postings, accounts, "account_id") is None
+        assert check_keys(postings, accounts, "account_id").strategy == "shuffle join"
+
+
+
+def test_key_check_picks_the_unresolved_set_between_the_sizes(spark):
+    # Made-up rows: 300 accounts, postings on all of them plus two unknown ids.
+    accounts = spark.createDataFrame([(a,) for a in range(300)], "account_id bigint")
+    postings = spark.createDataFrame(
+        [(i, i % 300 if i % 50 else 1000 + i % 2) for i in range(3000)], "trans_id bigint, account_id bigint"
+    )
+    check = check_keys(postings, accounts, "account_id", budget_bytes=32 * 100)
+    assert check.strategy == "broadcast unresolved keys"
+    assert sorted(r.account_id for r in check.unresolved.collect()) == [1000, 1001]
+    assert check.keep(postings, accounts).count() + check.drop(postings, accounts).count() == 3000
 
 
 @pytest.fixture

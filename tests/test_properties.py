@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from ledgerflow.operators.keysets import keep_resolved, keep_unresolved, small_unresolved_keys
+from ledgerflow.operators.keysets import KeyCheck, check_keys, keep_resolved, keep_unresolved, small_unresolved_keys
 from ledgerflow.operators.relational import filter_existing, missing_parent
 from ledgerflow.plans.cleaning import clean_transactions, orphan_transactions
 
@@ -41,10 +41,20 @@ def test_cleaning_identities(spark, accounts_data, postings_data, parts):
     assert unresolved is not None
     assert multiset(keep_resolved(postings, unresolved, "account_id")) == multiset(kept)
     assert multiset(keep_unresolved(postings, unresolved, "account_id")) == multiset(dropped)
-    assert multiset(clean_transactions(postings, accounts, unresolved)) == multiset(
-        clean_transactions(postings, accounts)
-    )
-    assert multiset(orphan_transactions(postings, accounts, unresolved)) == multiset(dropped)
+
+    checks = [
+        check_keys(postings, accounts, "account_id"),
+        KeyCheck("account_id", unresolved=unresolved),
+        check_keys(postings, accounts, "account_id", budget_bytes=1),
+    ]
+    assert [c.strategy for c in checks] == [
+        "broadcast parent keys", "broadcast unresolved keys", "shuffle join"
+    ]
+    for check in checks:
+        assert multiset(clean_transactions(postings, accounts, check)) == multiset(
+            clean_transactions(postings, accounts)
+        )
+        assert multiset(orphan_transactions(postings, accounts, check)) == multiset(dropped)
 
     spread = clean_transactions(postings.repartition(parts), accounts.repartition(parts))
     assert multiset(spread) == multiset(clean_transactions(postings, accounts))
