@@ -71,7 +71,7 @@ def test_key_check_picks_the_unresolved_set_between_the_sizes(spark):
     # Made-up rows: 300 accounts, postings on all of them plus two unknown ids.
     accounts = spark.createDataFrame([(a,) for a in range(300)], "account_id bigint")
     postings = spark.createDataFrame(
-        [(i, i % 300 if i % 50 else 1000 + i % 2) for i in range(3000)], "trans_id bigint, account_id bigint"
+        [(i, i % 300 if i % 50 else 1000 + (i // 50) % 2) for i in range(3000)], "trans_id bigint, account_id bigint"
     )
     check = check_keys(postings, accounts, "account_id", budget_bytes=32 * 100)
     assert check.strategy == "broadcast unresolved keys"
