@@ -118,6 +118,22 @@ def duplicate_postings(postings: DataFrame) -> DataFrame:
     )
 
 
+def corrected_postings(postings: DataFrame, arrival: str = "arrival") -> DataFrame:
+    """One row per ``trans_id``: the version of the posting received last.
+
+    A correction re-sends a ``trans_id`` with different values; exact
+    repeats re-send the same values. Keeping the row with the greatest
+    ``arrival`` per ``trans_id`` replaces every corrected posting by its
+    latest version and removes repeats. One ``max`` over (arrival, row) per
+    id is a partial aggregate, so even an id sent many times is one row per
+    task before the shuffle.
+    """
+    row = F.struct(*[F.col(c) for c in POSTINGS.column_names])
+    versions = F.struct(F.col(arrival).alias("at"), row.alias("row"))
+    latest = postings.groupBy("trans_id").agg(F.max(versions).alias("v"))
+    return latest.select("v.row.*")
+
+
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of each opened table, repeats and null keys included."""
     return _union(

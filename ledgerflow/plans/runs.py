@@ -22,7 +22,7 @@ from ledgerflow.operators.relational import (
 )
 from ledgerflow.plans import activity, cleaning, etl, model, quality, reports
 from ledgerflow.session import scratch_folder
-from ledgerflow.sources.readers import as_uri, load_tables, read_csv, read_table
+from ledgerflow.sources.readers import as_uri, load_tables, read_arrivals, read_csv, read_table
 from ledgerflow.sources.sinks import write_csv, write_parquet
 
 
@@ -326,6 +326,11 @@ def duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_postings(read_table(spark, root, "postings"))
 
 
+def corrected_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Postings with each ``trans_id`` reduced to its last-received version."""
+    return quality.corrected_postings(read_arrivals(spark, root, "postings"))
+
+
 # Batch job --------------------------------------------------------------------
 
 def etl_job(spark: SparkSession, root: str) -> DataFrame:

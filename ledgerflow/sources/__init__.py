@@ -5,6 +5,7 @@ from ledgerflow.sources.readers import (
     as_uri,
     bind_by_position,
     load_tables,
+    read_arrivals,
     read_csv,
     read_table,
     table_path,
@@ -16,6 +17,7 @@ __all__ = [
     "as_uri",
     "bind_by_position",
     "load_tables",
+    "read_arrivals",
     "read_csv",
     "read_table",
     "table_path",

@@ -53,20 +53,23 @@ def read_csv(
     )
 
 
-def bind_by_position(df: DataFrame, schema: StructType) -> DataFrame:
+def bind_by_position(df: DataFrame, schema: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rename and type the columns of ``df`` to ``schema`` by position.
 
     Columns whose stored type already matches pass through untouched (no
     cast in the plan). Others are converted with ``try_cast``, so a stored
     value that does not fit the declared type becomes null instead of
-    failing the whole scan, as a permissive text read would.
+    failing the whole scan, as a permissive text read would. ``keep`` names
+    trailing columns of ``df`` that are not data (for example the arrival
+    position) and are passed through after the declared ones.
     """
-    if len(df.columns) != len(schema.fields):
+    width = len(df.columns) - len(keep)
+    if width != len(schema.fields):
         raise ValueError(
-            f"stored table has {len(df.columns)} columns, declared schema has "
+            f"stored table has {width} columns, declared schema has "
             f"{len(schema.fields)}: {df.columns} vs {schema.fieldNames()}"
         )
-    positional = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
+    positional = df.toDF(*[f"_c{i}" for i in range(width)], *keep)
     stored = positional.schema.fields
     projected = []
     for i, (have, want) in enumerate(zip(stored, schema.fields)):
@@ -74,7 +77,7 @@ def bind_by_position(df: DataFrame, schema: StructType) -> DataFrame:
         if have.dataType != want.dataType:
             column = column.try_cast(want.dataType)
         projected.append(column.alias(want.name))
-    return positional.select(*projected)
+    return positional.select(*projected, *keep)
 
 
 def as_uri(root: str) -> str:
@@ -102,6 +105,24 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return bind_by_position(spark.read.parquet(path), table.schema)
 
 
+def read_arrivals(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A Parquet table bound to its schema, plus ``arrival``: the order rows were received.
+
+    ``arrival`` is (file modification time, file path, row position in the
+    file), taken from Spark's hidden file metadata of the scan, so files
+    added later, and rows later in a file, compare greater.
+    """
+    table = spec(name)
+    raw = spark.read.parquet(table_path(root, table))
+    arrival = F.struct(
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+    with_arrival = raw.select(*[raw[c] for c in raw.columns], arrival.alias("arrival"))
+    return bind_by_position(with_arrival, table.schema, ("arrival",))
+
+
 def load_tables(
     spark: SparkSession,
     root: str,
