@@ -1,0 +1,69 @@
+"""One shuffle that tags every child row with whether its key exists in the parent.
+
+When neither the parent keys nor the unresolved child keys are small enough
+to broadcast, keeping and quarantining rows as two separate joins shuffles
+the child twice. ``tag_existing`` does it once: a left join against the
+distinct parent keys adds a ``kept`` flag to every child row, and both
+outputs are then filtered from that one tagged table.
+
+The join needs unique parent keys, and an aggregate under a sort-merge join
+stops adaptive execution from splitting a hot child key, so hot keys are
+salted instead. Keys holding at least ``hot_rows`` child rows (the heaviest
+``MAX_HOT_KEYS`` of them, found with a partial aggregate and a top-k, so
+the set is bounded) spread their rows over ``salts`` values of a salt
+column derived from a hash of the row; their parent keys are replicated
+once per salt. The shuffle is on (key, salt), so no task receives more
+than about ``1 / salts`` of a hot key's rows. The salt is a hash of the
+row's values, so a retried task assigns the same salts.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerflow.session import checkpoint_root
+
+# Upper bound on the number of salted keys: the hot-key set is a top-k of
+# this size, which bounds what is broadcast.
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(child: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """The heaviest non-null keys holding at least ``hot_rows`` rows (at most ``MAX_HOT_KEYS``)."""
+    counts = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    heavy = counts.where(F.col("_rows") >= hot_rows)
+    return heavy.orderBy(F.col("_rows").desc(), F.col(key)).limit(MAX_HOT_KEYS).select(key)
+
+
+def tag_existing(
+    child: DataFrame,
+    parent: DataFrame,
+    key: str,
+    flag: str = "kept",
+    hot_rows: int = 1_000_000,
+    salts: int = 32,
+) -> DataFrame:
+    """Every child row once, in child column order, plus ``flag``: its key exists in ``parent``.
+
+    Rows with a null key are tagged false. Repeated parent keys never
+    multiply a row. The hot-key set is computed once (one pass over the key
+    column) and checkpointed, since both sides of the join use it.
+    """
+    checkpoint_root(child.sparkSession)
+    heavy = hot_keys(child, key, hot_rows).checkpoint()
+    hot = F.broadcast(heavy.withColumn("_hot", F.lit(True)))
+    row_hash = F.xxhash64(*[F.col(c) for c in child.columns])
+    salted = child.join(hot, on=key, how="left").withColumn(
+        "_salt", F.when(F.col("_hot").isNotNull(), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))
+    )
+    fan = F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    keys = (
+        parent.select(key)
+        .where(F.col(key).isNotNull())
+        .distinct()
+        .join(hot, on=key, how="left")
+        .select(key, F.explode(fan).alias("_salt"), F.lit(True).alias("_found"))
+    )
+    tagged = salted.join(keys, on=[key, "_salt"], how="left")
+    return tagged.select(*[F.col(c) for c in child.columns], F.col("_found").isNotNull().alias(flag))

@@ -21,10 +21,12 @@ way.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerflow.catalog import CARDS, DISPOSITIONS, PAYMENT_ORDERS
 from ledgerflow.functions.columns import TYPE_FIXES
 from ledgerflow.operators.keysets import KeyCheck
+from ledgerflow.operators.salted import tag_existing
 from ledgerflow.operators.relational import filter_existing, missing_parent, replace_values
 
 
@@ -53,6 +55,30 @@ def orphan_transactions(
     return missing_parent(postings, accounts, "account_id")
 
 
+def tag_postings(postings: DataFrame, accounts: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+    """Every posting once, as stored, with ``kept``: whether its account exists.
+
+    One salted shuffle of postings (see ``operators.salted``) from which
+    both ``cleaned_from_tagged`` and ``orphans_from_tagged`` are filtered.
+    """
+    return tag_existing(postings, accounts, "account_id", flag="kept", hot_rows=hot_rows)
+
+
+def cleaned_from_tagged(tagged: DataFrame) -> DataFrame:
+    """The ``clean_transactions`` rows of a tagged postings table."""
+    kept = replace_values(tagged.where(F.col("kept")).drop("kept"), TYPE_FIXES, ["type"])
+    return kept.select("account_id", *[c for c in kept.columns if c != "account_id"])
+
+
+def orphans_from_tagged(tagged: DataFrame) -> DataFrame:
+    """The ``orphan_transactions`` rows of a tagged postings table."""
+    dropped = tagged.where(~F.col("kept")).drop("kept")
+    return dropped.withColumn(
+        "reason",
+        F.when(F.col("account_id").isNull(), F.lit("null_account")).otherwise(F.lit("unknown_account")),
+    )
+
+
 def orphan_loans(loans: DataFrame, accounts: DataFrame) -> DataFrame:
     """Loans whose account is null or unknown; they form the report's null district."""
     return missing_parent(loans, accounts, "account_id")

@@ -148,3 +148,46 @@ def test_report_null_and_nan_means(spark, workdir):
     paths = etl.run(spark, source, output, fmt="csv")["outputs"]
     report = dict(tuple(r) for r in etl.read_loan_report(spark, paths["avg_loan_by_district"]).collect())
     assert math.isnan(report[40]) and report[30] is None
+
+
+def _no_broadcast(spark):
+    import contextlib
+
+    @contextlib.contextmanager
+    def scope():
+        old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            yield
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+    return scope()
+
+
+def test_batch_job_when_no_key_set_can_be_broadcast(spark, workdir):
+    source, output = f"{workdir}/in", f"{workdir}/out"
+    make_inputs(source)
+    with _no_broadcast(spark):
+        paths = etl.run(spark, source, output, fmt="csv", hot_rows=2)["outputs"]
+        cleaned = spark.read.parquet(paths["cleaned_transactions"])
+        assert sorted((tuple(r) for r in cleaned.collect()), key=repr) == EXPECTED_CLEANED
+        dropped = {r.trans_id: r.reason for r in spark.read.parquet(paths["orphan_transactions"]).collect()}
+    assert dropped == {4: "unknown_account", 5: "null_account", 6: "null_account"}
+
+
+def test_batch_job_split_on_dirty_tables(spark, data_dir, workdir):
+    from ledgerflow.plans.cleaning import clean_transactions, orphan_transactions
+    from ledgerflow.sources.readers import read_table
+
+    root = f"{data_dir}/odd"
+    with _no_broadcast(spark):
+        paths = etl.run(spark, root, f"{workdir}/out", hot_rows=1000)["outputs"]
+        cleaned = spark.read.parquet(paths["cleaned_transactions"])
+        dropped = spark.read.parquet(paths["orphan_transactions"])
+    postings, accounts = read_table(spark, root, "postings"), read_table(spark, root, "accounts")
+    want_cleaned = clean_transactions(postings, accounts)
+    want_dropped = orphan_transactions(postings, accounts)
+    assert cleaned.columns == want_cleaned.columns and dropped.columns == want_dropped.columns
+    assert cleaned.exceptAll(want_cleaned).count() == 0 and want_cleaned.exceptAll(cleaned).count() == 0
+    assert dropped.exceptAll(want_dropped).count() == 0 and want_dropped.exceptAll(dropped).count() == 0

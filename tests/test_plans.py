@@ -163,3 +163,24 @@ def test_hot_account_loans_are_split_in_the_district_report(spark):
     want = {r.district_id: r.m for r in pairs.groupBy("district_id").agg(F.avg("amount").alias("m")).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])) for k in want)
+
+
+def test_salted_tagging_splits_exactly_in_one_shuffle(spark, hot_postings):
+    from ledgerflow.operators.salted import tag_existing
+
+    postings, accounts = hot_postings
+    extra = spark.createDataFrame(
+        [(900_000, None, 1.0), (900_001, 999, 2.0), (900_001, 999, 2.0)], "trans_id bigint, account_id bigint, amount double"
+    )
+    postings = postings.unionByName(extra)
+    copied = accounts.unionByName(accounts.where("account_id <= 3"))
+    with settings(spark, spark__sql__autoBroadcastJoinThreshold="-1", spark__sql__adaptive__autoBroadcastJoinThreshold="-1"):
+        tagged = tag_existing(postings, copied, "account_id", hot_rows=10_000, salts=8)
+        plan = final_plan(tagged)
+        rows = tagged.collect()
+    assert len(rows) == postings.count()
+    assert tagged.columns == postings.columns + ["kept"]
+    dropped = sorted(r.trans_id for r in rows if not r.kept)
+    assert dropped == [900_000, 900_001, 900_001]
+    assert plan.count("Exchange hashpartitioning(account_id") >= 1
+    assert "_salt" in plan
