@@ -13,7 +13,8 @@ salted instead. Keys holding at least ``hot_rows`` child rows (the heaviest
 the set is bounded) spread their rows over ``salts`` values of a salt
 column derived from a hash of the row; their parent keys are replicated
 once per salt. The shuffle is on (key, salt), so no task receives more
-than about ``1 / salts`` of a hot key's rows. The salt is a hash of the
+than about ``1 / salts`` of a hot key's rows; rows with a null key, which
+can never match, are spread the same way. The salt is a hash of the
 row's values, so a retried task assigns the same salts.
 """
 
@@ -54,8 +55,10 @@ def tag_existing(
     heavy = hot_keys(child, key, hot_rows).checkpoint()
     hot = F.broadcast(heavy.withColumn("_hot", F.lit(True)))
     row_hash = F.xxhash64(*[F.col(c) for c in child.columns])
+    # Rows with a null key never match, so they are spread like a hot key.
+    spread = F.col("_hot").isNotNull() | F.col(key).isNull()
     salted = child.join(hot, on=key, how="left").withColumn(
-        "_salt", F.when(F.col("_hot").isNotNull(), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))
+        "_salt", F.when(spread, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))
     )
     fan = F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     keys = (
