@@ -81,7 +81,11 @@ def write_loan_report(loans: DataFrame, accounts: DataFrame, path: str) -> None:
 
 
 def write_split_postings(
-    postings: DataFrame, accounts: DataFrame, cleaned_path: str, quarantine_path: str, hot_rows: int = 1_000_000
+    postings: DataFrame,
+    accounts: DataFrame,
+    cleaned_path: str,
+    quarantine_path: str,
+    hot_rows: int = 1_000_000,
 ) -> None:
     """Both postings outputs from one salted shuffle.
 
