@@ -3,10 +3,14 @@
 Features are built per loan from the account (statement-fee schedule), the
 account's home district (population, urbanisation, salary, unemployment,
 entrepreneurs, crime), the account's owners (count, gender, birth year) and
-its transaction history (counts, mean amount and balance, lowest balance,
-negative-balance postings, credit and debit totals). Every feature is a
-per-account aggregate joined on ``account_id``, so the hot account is one
-row per task before any shuffle and the model input has one row per loan.
+its transaction history before the loan was granted (counts, mean amount
+and balance, lowest balance, negative-balance postings, credit and debit
+totals), so nothing that happened after the loan leaks into its features.
+The history is first aggregated per (account, calendar month), a partial
+aggregate that collapses a hot account inside each task, and each loan then
+gathers the months before its own: at most one row per month of history per
+loan, never one per posting. The other features are per-account aggregates
+joined on ``account_id``, so the model input has one row per loan.
 
 The label is the status trimmed and upper-cased: B or D is arrears, A or C
 is not, anything else (null, X) is unlabelled; unlabelled loans are scored
@@ -27,7 +31,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import CREDIT_TYPES, DEBIT_TYPES, fixed_type, is_iso_day, sum_where
+from ledgerflow.functions.columns import (
+    CREDIT_TYPES,
+    DEBIT_TYPES,
+    fixed_type,
+    is_iso_day,
+    iso_month,
+    sum_where,
+)
 from ledgerflow.session import checkpoint_root
 
 ARREARS = ("B", "D")
@@ -88,23 +99,53 @@ def loan_features(
         )
     )
     t = F.upper(F.trim(fixed_type("type")))
-    history = postings.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("postings"),
-        F.avg(_number("amount")).alias("mean_amount"),
-        F.avg(_number("balance")).alias("mean_balance"),
-        F.min(_number("balance")).alias("min_balance"),
-        F.count(F.when(F.col("balance") < 0, F.lit(1))).alias("negative_postings"),
-        sum_where(t.isin(*CREDIT_TYPES), _number("amount")).alias("credits"),
-        sum_where(t.isin(*DEBIT_TYPES), _number("amount")).alias("debits"),
+    amount, balance = _number("amount"), _number("balance")
+    monthly = (
+        postings.where(F.col("account_id").isNotNull() & is_iso_day("date"))
+        .groupBy("account_id", iso_month("date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("m_postings"),
+            F.count(amount).alias("m_amounts"),
+            F.sum(amount).alias("m_amount"),
+            F.count(balance).alias("m_balances"),
+            F.sum(balance).alias("m_balance"),
+            F.min(balance).alias("m_min_balance"),
+            F.count(F.when(F.col("balance") < 0, F.lit(1))).alias("m_negative"),
+            sum_where(t.isin(*CREDIT_TYPES), amount).alias("m_credits"),
+            sum_where(t.isin(*DEBIT_TYPES), amount).alias("m_debits"),
+        )
+    )
+    granted = loans.select("loan_id", "account_id", iso_month("date").alias("loan_month")).distinct()
+    before = granted.join(
+        monthly,
+        (granted["account_id"] == monthly["account_id"]) & (monthly["month"] < granted["loan_month"]),
+        "inner",
+    )
+    history = before.groupBy(granted["loan_id"], granted["account_id"], granted["loan_month"]).agg(
+        F.sum("m_postings").alias("postings"),
+        (F.sum("m_amount") / F.sum("m_amounts")).alias("mean_amount"),
+        (F.sum("m_balance") / F.sum("m_balances")).alias("mean_balance"),
+        F.min("m_min_balance").alias("min_balance"),
+        F.sum("m_negative").alias("negative_postings"),
+        F.sum("m_credits").alias("credits"),
+        F.sum("m_debits").alias("debits"),
     )
     status = F.upper(F.trim(F.col("status")))
     label = F.when(status.isin(*ARREARS), F.lit(1.0)).when(status.isin(*SETTLED), F.lit(0.0))
     joined = (
-        loans.select("loan_id", "account_id", "status", "amount", "duration", "payments")
+        loans.select(
+            "loan_id",
+            "account_id",
+            iso_month("date").alias("loan_month"),
+            "status",
+            "amount",
+            "duration",
+            "payments",
+        )
         .join(homes, "account_id", "left")
         .join(figures, "district_id", "left")
         .join(owners, "account_id", "left")
-        .join(history, "account_id", "left")
+        .join(history, ["loan_id", "account_id", "loan_month"], "left")
     )
     # Missing values (no account, no district figures, no postings) become
     # 0 with an indicator column, so the model sees absence explicitly.

@@ -47,3 +47,27 @@ def test_learns_a_known_signal_on_held_out_loans(spark, data_dir):
     held = scored.where("held_out")
     accuracy = held.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
     assert accuracy > 0.9
+
+
+def test_history_stops_before_the_loan_and_ignores_repeats(spark, data_dir):
+    # Made-up account with postings before and after its loan; the loan row is repeated.
+    accounts = spark.createDataFrame([(1, 1, "MONTHLY_FEE", "1995-01-01")], ACCOUNTS.ddl())
+    postings = spark.createDataFrame(
+        [
+            (1, 1, "1996-01-05", "PRIJEM", None, 100.0, 100.0, None, None, None, None),
+            (2, 1, "1996-02-05", "VYDAJ", None, 40.0, 60.0, None, None, None, None),
+            (3, 1, "1996-03-05", "VYDAJ", None, 500.0, -440.0, None, None, None, None),
+        ],
+        POSTINGS.ddl(),
+    )
+    loans = spark.createDataFrame(
+        [(7, 1, "1996-03-01", 1000.0, 12, 90.0, "A"), (7, 1, "1996-03-01", 1000.0, 12, 90.0, "A")], LOANS.ddl()
+    )
+    holders = spark.createDataFrame([(1, "F", "1960-01-01", 1)], HOLDERS.ddl())
+    dispositions = spark.createDataFrame([(1, 1, 1, "OWNER")], DISPOSITIONS.ddl())
+    districts = read_table(spark, f"{data_dir}/sf0.001", "districts")
+    rows = model.loan_features(loans, accounts, districts, postings, dispositions, holders).collect()
+    assert len(rows) == 2
+    for row in rows:
+        assert row.postings == 2 and row.credits == 100.0 and row.debits == 40.0
+        assert row.min_balance == 60.0 and row.negative_postings == 0
