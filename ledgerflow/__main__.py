@@ -20,7 +20,9 @@ from ledgerflow.sources.readers import FORMATS
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerflow", description=__doc__.splitlines()[0])
-    parser.add_argument("--input-root", required=True, help="folder or object-store prefix of the eight tables")
+    parser.add_argument(
+        "--input-root", required=True, help="folder or object-store prefix of the eight tables"
+    )
     parser.add_argument("--output-root", required=True, help="folder or prefix receiving the outputs")
     parser.add_argument("--format", default="parquet", choices=FORMATS, help="stored layout of the inputs")
     parser.add_argument("--no-quarantine", action="store_true", help="do not write the dropped postings")

@@ -1,7 +1,13 @@
 """DataFrame operators: recode, existence filters, lookups, distinct keys, group means,
 size-measured reference checks and a salted existence tag."""
 
-from ledgerflow.operators.keysets import KeyCheck, check_keys, keep_resolved, keep_unresolved, small_unresolved_keys
+from ledgerflow.operators.keysets import (
+    KeyCheck,
+    check_keys,
+    keep_resolved,
+    keep_unresolved,
+    small_unresolved_keys,
+)
 from ledgerflow.operators.relational import (
     distinct_keys,
     filter_existing,

@@ -137,7 +137,9 @@ class KeyCheck:
         dropped = child.join(keys, on=self.key, how="left_anti")
         return dropped.select(
             *[F.col(c) for c in child.columns],
-            F.when(F.col(self.key).isNull(), F.lit(null_reason)).otherwise(F.lit(unknown_reason)).alias(reason),
+            F.when(F.col(self.key).isNull(), F.lit(null_reason))
+            .otherwise(F.lit(unknown_reason))
+            .alias(reason),
         )
 
 

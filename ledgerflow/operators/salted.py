@@ -60,7 +60,8 @@ def tag_existing(
     salted = child.join(hot, on=key, how="left").withColumn(
         "_salt", F.when(spread, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))
     )
-    fan = F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    all_salts = F.sequence(F.lit(0), F.lit(salts - 1))
+    fan = F.when(F.col("_hot").isNotNull(), all_salts).otherwise(F.array(F.lit(0)))
     keys = (
         parent.select(key)
         .where(F.col(key).isNotNull())

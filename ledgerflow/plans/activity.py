@@ -172,7 +172,11 @@ def approx_distinct_accounts_by_district(
     per task) select the accounts rows; each keeps its own district.
     """
     active = _with_account(postings).select("account_id").distinct()
-    homes = accounts.select("account_id", "district_id").distinct().join(active, on="account_id", how="left_semi")
+    homes = (
+        accounts.select("account_id", "district_id")
+        .distinct()
+        .join(active, on="account_id", how="left_semi")
+    )
     return homes.groupBy("district_id").agg(
         F.approx_count_distinct("account_id", rsd).cast("double").alias("active_accounts")
     )

@@ -137,7 +137,10 @@ def corrected_postings(postings: DataFrame, arrival: str = "arrival") -> DataFra
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of each opened table, repeats and null keys included."""
     return _union(
-        [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n") for name, df in tables.items()]
+        [
+            df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+            for name, df in tables.items()
+        ]
     )
 
 
