@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.byte_bpe import decode_texts, encode_texts
 from ledgerflow.llm.decontamination import contamination
+from ledgerflow.llm.language_model import score_texts
 from ledgerflow.llm.line_dedup import drop_repeated_lines
+from ledgerflow.llm.near_duplicates import near_duplicate_groups
+from ledgerflow.llm.substring_dedup import drop_repeated_passages
 from ledgerflow.llm.token_files import index_token_files, write_token_files
 from ledgerflow.session import scratch_folder
 
@@ -68,3 +71,27 @@ def shared_line_removal(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its lines, those dropped because ten or more documents share them, and the rest's hash."""
     cleaned = drop_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", _sha256(F.col("text")).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its number of distinct 4-word shingles, and the group it shares 85 % of them with."""
+    return near_duplicate_groups(_table(spark, root, "documents"), shingle_words=4, percent=85)
+
+
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its words, those removed because an earlier document holds the same 50 in a row, and the rest's hash."""
+    cleaned = drop_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _sha256(F.col("text")).alias("kept_sha256"))
+
+
+def _share(parts: int) -> Column:
+    """Number of the fixed part of the documents that a doc_id belongs to."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its log probability under word counts and under the subword model; a tenth is held out."""
+    scored = score_texts(_table(spark, root, "documents"), _share(10) != 0, _tokenizer("piece_bpe_32k.model"))
+    return scored.select(
+        "doc_id", (_share(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

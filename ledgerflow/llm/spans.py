@@ -130,13 +130,23 @@ def line_keys(texts: Texts, fold: np.ndarray) -> tuple[np.ndarray, ...]:
     return start, end, row, hashes, points[key_end] - points[key_start]
 
 
-def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about ``SLICE_BYTES`` of text, whole rows at least."""
+def cut_strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The spans of UTF-8 bytes as a string column."""
+    sizes = end - start
+    offsets = np.concatenate(([0], np.cumsum(sizes)))
+    joined = data[np.repeat(start - offsets[:-1], sizes) + np.arange(offsets[-1])]
+    return pa.Array.from_buffers(
+        pa.string(), len(start), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(joined)]
+    )
+
+
+def slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds about ``size`` bytes of text, whole rows at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     total, begin = np.cumsum(sizes), 0
     while begin < batch.num_rows:
         done = total[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(total, done + SLICE_BYTES, side="right")))
+        end = max(begin + 1, int(np.searchsorted(total, done + size, side="right")))
         yield batch.slice(begin, end - begin)
         begin = end
 
