@@ -12,6 +12,9 @@ from ledgerflow.llm.decontamination import contamination
 from ledgerflow.llm.language_model import score_texts
 from ledgerflow.llm.line_dedup import drop_repeated_lines
 from ledgerflow.llm.near_duplicates import near_duplicate_groups
+from ledgerflow.llm.quality_rules import judge_quality
+from ledgerflow.llm.quality_votes import score_quality
+from ledgerflow.llm.secret_scan import KINDS, scan_secrets
 from ledgerflow.llm.substring_dedup import drop_repeated_passages
 from ledgerflow.llm.token_files import index_token_files, write_token_files
 from ledgerflow.session import scratch_folder
@@ -95,3 +98,32 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", (_share(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: secrets by kind, and where all of them stand."""
+    found = scan_secrets(_table(spark, root, "documents").select("doc_id", "text")).select("doc_id", "secrets")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda x: x["kind"] != KINDS[-1])
+    return found.select(
+        "doc_id", *map(count, KINDS[:-1]), _sha256(listed(base)).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
+    )
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: counts of words, symbols and repetition, and whether it is good enough to keep."""
+    return judge_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how likely it is of good quality; labels of a fifth of the documents are held out."""
+    scored = score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"), _share(5) != 0)
+    return scored.select(
+        "doc_id", (_share(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
