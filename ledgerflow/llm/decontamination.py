@@ -117,7 +117,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     items = _benchmark_keys(benchmark, window, gram)
     # At most window - 1 different sizes.
     sizes = [row[0] for row in items.where("size > 0").select("size").distinct().collect()]
-    known = seen_filters(items.select("key"), lambda batch: iter([batch.column("key").to_numpy().view(np.uint64)]), _FILTER_WORDS)
+
+    def item_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield batch.column("key").to_numpy().view(np.uint64)
+
+    known = seen_filters(items.select("key"), item_keys, _FILTER_WORDS, ("once",))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -45,13 +45,14 @@ def repeated_lines(
         for part in slices(batch, "text"):
             yield _document_keys(part, min_chars)[1]
 
-    filters = seen_filters(documents.select("text"), keys, log_words)
+    needed = "twice" if min_docs > 1 else "once"
+    filters = seen_filters(documents.select("text"), keys, log_words, (needed,))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 row, found = _document_keys(part, min_chars)
-                again = filters.value.has(found, twice=min_docs > 1)
+                again = filters.value.has(found, twice=needed == "twice")
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(row[again])), signed(found[again])], names=["doc_id", "key"]
                 )

@@ -91,7 +91,7 @@ def _sketched(documents: DataFrame, size: int, percent: int, log_words: int) ->
             if found:
                 yield np.concatenate(found)
 
-    filters = seen_filters(documents.select("text"), all_keys, log_words)
+    filters = seen_filters(documents.select("text"), all_keys, log_words, ("twice",))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

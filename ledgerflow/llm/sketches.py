@@ -10,6 +10,7 @@ are joined segment by segment: a bit set by two tasks counts as seen twice.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,11 +26,17 @@ _SCHEMA = "segment int, at binary, once binary, twice binary"
 
 @dataclass
 class SeenFilters:
-    """Each key owns three bits of one 64-bit word."""
+    """Each key owns three bits of one 64-bit word. Filters travel packed, as most words may be zero."""
 
     once: np.ndarray
     twice: np.ndarray
 
+    def __getstate__(self) -> tuple[bytes, bytes]:
+        return zlib.compress(self.once, 1), zlib.compress(self.twice, 1)
+
+    def __setstate__(self, packed: tuple[bytes, bytes]) -> None:
+        self.once, self.twice = (np.frombuffer(zlib.decompress(part), np.uint64) for part in packed)
+
     @classmethod
     def empty(cls, log_words: int) -> SeenFilters:
         return cls(np.zeros(1 << log_words, np.uint64), np.zeros(1 << log_words, np.uint64))
@@ -37,7 +44,8 @@ class SeenFilters:
     def _place(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         one, low = np.uint64(1), np.uint64(63)
         bits = (one << (keys & low)) | (one << ((keys >> np.uint64(6)) & low)) | (one << ((keys >> np.uint64(12)) & low))
-        return (keys >> np.uint64(65 - int(len(self.once)).bit_length())).astype(np.int64), bits
+        words = max(len(self.once), len(self.twice))
+        return (keys >> np.uint64(65 - words.bit_length())).astype(np.int64), bits
 
     def has(self, keys: np.ndarray, twice: bool = False) -> np.ndarray:
         """Which keys may have been seen, or seen twice."""
@@ -60,11 +68,15 @@ def _merge(words: np.ndarray, at: np.ndarray, bits: np.ndarray) -> None:
 
 
 def seen_filters(
-    rows: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]], log_words: int = LOG_WORDS
+    rows: DataFrame,
+    keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
+    log_words: int = LOG_WORDS,
+    needed: tuple[str, ...] = ("once", "twice"),
 ) -> Broadcast[SeenFilters]:
     """Filters over the keys that ``keys`` yields for each batch of ``rows``, ready for use in tasks.
 
-    A key should be yielded once for each thing it is seen in.
+    A key should be yielded once for each thing it is seen in. Only the filters
+    named in ``needed`` are sent to the tasks.
     """
     segment = min(_SEGMENT, log_words)
 
@@ -84,23 +96,24 @@ def seen_filters(
             for row in batch.to_pylist():
                 part = parts.setdefault(row["segment"], SeenFilters.empty(segment))
                 at = np.frombuffer(row["at"], np.int32) & ((1 << segment) - 1)
-                once, twice = (np.frombuffer(row[name], np.uint64) for name in ("once", "twice"))
+                once, twice = (np.frombuffer(zlib.decompress(row[name]), np.uint64) for name in names)
                 part.twice[at] |= twice | (part.once[at] & once)
                 part.once[at] |= once
         for number, part in parts.items():
-            yield _row(number, np.zeros(0, np.int32), part.once, part.twice)
+            yield _row(number, np.zeros(0, np.int32), *(getattr(part, name) if name in needed else nothing for name in names))
 
-    filters = SeenFilters.empty(log_words)
+    names, nothing = ("once", "twice"), np.zeros(0, np.uint64)
+    filters = SeenFilters(*(np.zeros(1 << log_words, np.uint64) if name in needed else nothing for name in names))
     parts = rows.mapInArrow(fill, _SCHEMA).repartition("segment").mapInArrow(join, _SCHEMA)
-    for row in parts.toArrow().to_pylist():
-        place = slice(row["segment"] << segment, (row["segment"] + 1) << segment)
-        filters.once[place] = np.frombuffer(row["once"], np.uint64)
-        filters.twice[place] = np.frombuffer(row["twice"], np.uint64)
+    for row in parts.collect():
+        for name in needed:
+            words = np.frombuffer(zlib.decompress(row[name]), np.uint64)
+            getattr(filters, name)[row["segment"] << segment : (row["segment"] + 1) << segment] = words
     return rows.sparkSession.sparkContext.broadcast(filters)
 
 
 def _row(segment: int, at: np.ndarray, once: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
-    values = [[segment], [at.tobytes()], [once.tobytes()], [twice.tobytes()]]
+    values = [[segment], [at.tobytes()], [zlib.compress(once, 1)], [zlib.compress(twice, 1)]]
     types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays(
         [pa.array(v, t) for v, t in zip(values, types, strict=True)], names=["segment", "at", "once", "twice"]

@@ -67,7 +67,7 @@ def repeated_passages(documents: DataFrame, window: int = 50, log_words: int = L
             _, keys, own, hit = _probe(Words(part.column("text"), _FOLD), block, index.value)
             yield keys[hit & ~own]
 
-    probed = seen_filters(texts, hits, log_words)
+    probed = seen_filters(texts, hits, log_words, ("once",))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
