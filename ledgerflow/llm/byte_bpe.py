@@ -157,7 +157,7 @@ def decode_texts(encoded: DataFrame, ranks_path: str) -> DataFrame:
         table = [tokens.get(rank, b"") for rank in range(merger.size)]
         store = np.frombuffer(b"".join(table), np.uint8)
         offsets = np.concatenate(([0], np.cumsum([len(token) for token in table])))
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "token_ids")):
             out = []
             for ids, ends in zip(batch.column("token_ids"), batch.column("token_ends"), strict=True):
                 if not ids.is_valid:

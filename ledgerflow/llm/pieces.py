@@ -136,7 +136,7 @@ class PieceEncoder:
     younger half is full the older one is forgotten, so pieces in use stay.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], kind: type = np.uint32, limit: int = 500_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], kind: type = np.uint32, limit: int = 200_000) -> None:
         self.encode, self.kind, self.limit = encode, kind, limit
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
