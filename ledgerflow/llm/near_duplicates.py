@@ -147,14 +147,15 @@ def near_duplicate_groups(
     sketched = _sketched(documents, shingle_words, percent, log_words)
     equal = sketched.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("doc"))
     equal = keep(equal, "equal-sets")
-    sets = keep(
+    sets = sketched.where("size(blocks) > 0").select(F.col("doc_id").alias("doc"), "shingles")
+    # Of equal sets, only the first document's blocks and shingles are used.
+    blocks = (
         sketched.where("size(blocks) > 0")
-        .join(equal.select("doc"), F.col("doc_id") == F.col("doc"), "left_semi")
-        .dropDuplicates(["doc_id"])
-        .select(F.col("doc_id").alias("doc"), "shingles", F.array_distinct("blocks").alias("blocks")),
-        "distinct-sets",
+        .select(F.col("doc_id").alias("doc"), F.array_distinct("blocks").alias("blocks"))
+        .join(equal.select("doc"), "doc", "left_semi")
+        .select("doc", F.explode("blocks").alias("block"))
     )
-    blocks = sets.select("doc", F.explode("blocks").alias("block"))
+    blocks = keep(blocks.distinct(), "blocks")
     shared = blocks.groupBy("block").count().where("count > 1").select("block")
     blocks = keep(blocks.join(shared, "block"), "shared-blocks")
     groups = equal.select("doc", F.col("doc").alias("group"))
