@@ -25,11 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     )
     parser.add_argument("--output-root", required=True, help="folder or prefix receiving the outputs")
     parser.add_argument("--format", default="parquet", choices=FORMATS, help="stored layout of the inputs")
-    parser.add_argument("--no-quarantine", action="store_true", help="do not write the dropped postings")
-    parser.add_argument(
-        "--hot-rows", type=int, default=1_000_000,
-        help="postings from which an account is salted when postings must be shuffled",
-    )
+    parser.add_argument("--partitions", type=int, default=None, help="spread the postings outputs over this many tasks")
     parser.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
     parser.add_argument("--shuffle-partitions", type=int, default=None)
     args = parser.parse_args(argv)
@@ -39,8 +35,7 @@ def main(argv: list[str] | None = None) -> int:
         args.input_root,
         args.output_root,
         fmt=args.format,
-        quarantine=not args.no_quarantine,
-        hot_rows=args.hot_rows,
+        partitions=args.partitions,
     )
     print(json.dumps(result))
     return 0

@@ -16,7 +16,7 @@ CREDIT_TYPES = ("PRIJEM",)
 DEBIT_TYPES = ("VYDAJ", "VYBER")
 
 # Four digits, hyphen, two digits, hyphen, two digits.
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def recode(column: Column | str, mapping: Mapping[str, str]) -> Column:

@@ -1,13 +1,5 @@
-"""DataFrame operators: recode, existence filters, lookups, distinct keys, group means,
-size-measured reference checks and a salted existence tag."""
+"""DataFrame operators: recode, existence filters, lookups, distinct keys and group means."""
 
-from ledgerflow.operators.keysets import (
-    KeyCheck,
-    check_keys,
-    keep_resolved,
-    keep_unresolved,
-    small_unresolved_keys,
-)
 from ledgerflow.operators.relational import (
     distinct_keys,
     filter_existing,
@@ -16,20 +8,5 @@ from ledgerflow.operators.relational import (
     missing_parent,
     replace_values,
 )
-from ledgerflow.operators.salted import hot_keys, tag_existing
 
-__all__ = [
-    "KeyCheck",
-    "check_keys",
-    "distinct_keys",
-    "filter_existing",
-    "group_avg",
-    "hot_keys",
-    "keep_resolved",
-    "keep_unresolved",
-    "lookup",
-    "missing_parent",
-    "replace_values",
-    "small_unresolved_keys",
-    "tag_existing",
-]
+__all__ = ["distinct_keys", "filter_existing", "group_avg", "lookup", "missing_parent", "replace_values"]

@@ -66,12 +66,14 @@ def missing_parent(
     key name (``account_id`` gives ``null_account``).
     """
     entity = key[: -len("_id")] if key.endswith("_id") else key
-    dropped = child.join(parent.select(key), on=key, how="left_anti")
-    return dropped.select(
-        *[F.col(c) for c in child.columns],
-        F.when(F.col(key).isNull(), F.lit(f"null_{entity}"))
-        .otherwise(F.lit(f"unknown_{entity}"))
-        .alias(reason),
+    no_key = F.col(key).isNull()
+    columns = [F.col(c) for c in child.columns]
+    # Rows without a key need no partner, so they are not shuffled for the join.
+    unknown = child.where(~no_key).join(parent.select(key), on=key, how="left_anti")
+    return (
+        child.where(no_key)
+        .select(*columns, F.lit(f"null_{entity}").alias(reason))
+        .unionByName(unknown.select(*columns, F.lit(f"unknown_{entity}").alias(reason)))
     )
 
 

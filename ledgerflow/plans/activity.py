@@ -145,18 +145,15 @@ def monthly_volume_by_type(postings: DataFrame, accounts: DataFrame) -> DataFram
 
 def counterparty_bank_totals(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per counterparty bank: cleaned postings, their total and distinct counterparty accounts."""
-    per_account = (
-        _with_account(postings)
-        .where(F.col("bank").isNotNull())
-        .groupBy("account_id", "bank", "account")
-        .agg(_rows().alias("n"), F.sum("amount").alias("amount_total"))
-    )
+    # Counterparties hardly repeat within an account, so grouping before the
+    # existence check would not save rows.
+    narrow = postings.where(F.col("bank").isNotNull()).select("account_id", "bank", "account", "amount")
     return (
-        filter_existing(per_account, accounts, "account_id")
+        filter_existing(narrow, accounts, "account_id")
         .groupBy("bank")
         .agg(
-            F.sum("n").alias("postings"),
-            F.sum("amount_total").alias("amount_total"),
+            _rows().alias("postings"),
+            F.sum("amount").alias("amount_total"),
             F.countDistinct("account").alias("counterparties"),
         )
     )

@@ -7,12 +7,9 @@ complement, with the reason, so cleaned plus quarantined rows always add up
 to the input.
 
 Scale: postings is by far the largest table and accounts grows with it, so
-neither side is assumed broadcastable. When the caller passes a
-``KeyCheck`` (``operators.keysets.check_keys``), the existence test uses
-whichever exact join the measured key-set sizes allow: a broadcast of the
-accounts keys, a broadcast of the few unresolved posting keys, or a
-sort-merge semi join. Without one it is a semi join on ``account_id``, and
-Spark decides from its own size estimate. In the sort-merge case adaptive
+neither side is assumed broadcastable. The existence test is a semi join on
+``account_id``, its complement an anti join, and Spark chooses broadcast or
+sort-merge from the sizes it knows. In the sort-merge case adaptive
 execution splits the partition of a hot account over several tasks. Filters
 on postings columns are pushed below the join into the Parquet scan either
 way.
@@ -25,60 +22,24 @@ from pyspark.sql import functions as F
 
 from ledgerflow.catalog import CARDS, DISPOSITIONS, PAYMENT_ORDERS
 from ledgerflow.functions.columns import TYPE_FIXES
-from ledgerflow.operators.keysets import KeyCheck
-from ledgerflow.operators.salted import tag_existing
 from ledgerflow.operators.relational import filter_existing, missing_parent, replace_values
 
 
-def clean_transactions(
-    postings: DataFrame, accounts: DataFrame, check: KeyCheck | None = None
-) -> DataFrame:
+def clean_transactions(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Postings with the type fixed, restricted to existing accounts.
 
     Output: ``account_id`` first, then the other ten postings columns in
     declared order. Only ``type`` changes, and only when exactly ``PRJIEM``.
-    ``check`` picks the join from measured key-set sizes; the rows are the
-    same whichever it picks.
     """
     fixed = replace_values(postings, TYPE_FIXES, ["type"])
-    if check is not None:
-        return check.keep(fixed, accounts)
     return filter_existing(fixed, accounts, "account_id")
 
 
-def orphan_transactions(
-    postings: DataFrame, accounts: DataFrame, check: KeyCheck | None = None
-) -> DataFrame:
+def orphan_transactions(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """The postings that cleaning drops, exactly as stored, plus ``reason``."""
-    if check is not None:
-        return check.drop(postings, accounts)
     return missing_parent(postings, accounts, "account_id")
 
 
-def tag_postings(postings: DataFrame, accounts: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
-    """Every posting once, as stored, with ``kept``: whether its account exists.
-
-    One salted shuffle of postings (see ``operators.salted``) from which
-    both ``cleaned_from_tagged`` and ``orphans_from_tagged`` are filtered.
-    """
-    return tag_existing(postings, accounts, "account_id", flag="kept", hot_rows=hot_rows)
-
-
-def cleaned_from_tagged(tagged: DataFrame) -> DataFrame:
-    """The ``clean_transactions`` rows of a tagged postings table."""
-    kept = replace_values(tagged.where(F.col("kept")).drop("kept"), TYPE_FIXES, ["type"])
-    return kept.select("account_id", *[c for c in kept.columns if c != "account_id"])
-
-
-def orphans_from_tagged(tagged: DataFrame) -> DataFrame:
-    """The ``orphan_transactions`` rows of a tagged postings table."""
-    dropped = tagged.where(~F.col("kept")).drop("kept")
-    return dropped.withColumn(
-        "reason",
-        F.when(F.col("account_id").isNull(), F.lit("null_account")).otherwise(F.lit("unknown_account")),
-    )
-
-
 def orphan_loans(loans: DataFrame, accounts: DataFrame) -> DataFrame:
     """Loans whose account is null or unknown; they form the report's null district."""
     return missing_parent(loans, accounts, "account_id")

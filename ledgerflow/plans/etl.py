@@ -15,21 +15,13 @@ is no success status without the writes.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from ledgerflow.operators.keysets import KeyCheck, check_keys
-from ledgerflow.plans.cleaning import (
-    clean_transactions,
-    cleaned_from_tagged,
-    orphan_transactions,
-    orphans_from_tagged,
-    tag_postings,
-)
+from ledgerflow.plans.cleaning import clean_transactions, orphan_transactions
 from ledgerflow.plans.reports import avg_loan_by_district
 from ledgerflow.sources.readers import load_tables, read_csv
-from ledgerflow.sources.sinks import spread_small_input, write_csv, write_parquet
+from ledgerflow.sources.sinks import write_csv, write_parquet
 
 CLEANED_FOLDER = "cleaned-transactions.parquet.gzip"
 QUARANTINE_FOLDER = "quarantine/orphan-transactions.parquet.gzip"
@@ -49,30 +41,22 @@ def output_paths(output_root: str) -> dict[str, str]:
     }
 
 
-def _spread(df: DataFrame, postings: DataFrame) -> DataFrame:
-    parallelism = postings.sparkSession.sparkContext.defaultParallelism
-    return spread_small_input(df, postings, parallelism, "trans_id")
-
-
 def write_cleaned_transactions(
-    postings: DataFrame, accounts: DataFrame, path: str, check: KeyCheck | None = None
+    postings: DataFrame, accounts: DataFrame, path: str, partitions: int | None = None
 ) -> None:
     """Cleaned transactions as gzip-coded Parquet, one part file per task.
 
-    ``postings`` should be the table as scanned, so that a small input can
-    be spread over the cluster before the gzip write (see
-    ``spread_small_input``); large inputs are written straight from the join.
+    ``partitions`` spreads the rows over that many tasks before the write,
+    for inputs whose few row groups would leave it to a few tasks.
     """
-    cleaned = clean_transactions(postings, accounts, check)
-    write_parquet(_spread(cleaned, postings), path, compression="gzip")
+    write_parquet(clean_transactions(postings, accounts), path, compression="gzip", partitions=partitions)
 
 
 def write_orphan_transactions(
-    postings: DataFrame, accounts: DataFrame, path: str, check: KeyCheck | None = None
+    postings: DataFrame, accounts: DataFrame, path: str, partitions: int | None = None
 ) -> None:
     """The postings cleaning drops, with the reason, as gzip-coded Parquet."""
-    dropped = orphan_transactions(postings, accounts, check)
-    write_parquet(_spread(dropped, postings), path, compression="gzip")
+    write_parquet(orphan_transactions(postings, accounts), path, compression="gzip", partitions=partitions)
 
 
 def write_loan_report(loans: DataFrame, accounts: DataFrame, path: str) -> None:
@@ -80,28 +64,6 @@ def write_loan_report(loans: DataFrame, accounts: DataFrame, path: str) -> None:
     write_csv(avg_loan_by_district(loans, accounts), path, sep=";", header=True)
 
 
-def write_split_postings(
-    postings: DataFrame,
-    accounts: DataFrame,
-    cleaned_path: str,
-    quarantine_path: str,
-    hot_rows: int = 1_000_000,
-) -> None:
-    """Both postings outputs from one salted shuffle.
-
-    For when neither key set can be broadcast: postings are tagged once,
-    the tagged rows are kept on executor disks, and the cleaned output and
-    the quarantine are filtered from them. A lost executor's blocks are
-    recomputed from the tagging job.
-    """
-    tagged = tag_postings(postings, accounts, hot_rows).persist(StorageLevel.DISK_ONLY)
-    try:
-        write_parquet(_spread(cleaned_from_tagged(tagged), postings), cleaned_path, compression="gzip")
-        write_parquet(_spread(orphans_from_tagged(tagged), postings), quarantine_path, compression="gzip")
-    finally:
-        tagged.unpersist()
-
-
 def read_loan_report(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, REPORT_SCHEMA, sep=";", header=True)
 
@@ -111,32 +73,19 @@ def run(
     input_root: str,
     output_root: str,
     fmt: str = "parquet",
-    quarantine: bool = True,
-    hot_rows: int = 1_000_000,
+    partitions: int | None = None,
 ) -> dict[str, object]:
     """Run the whole batch job and return its status and output folders.
 
     ``fmt`` is the stored layout of the inputs (``parquet`` or ``csv``).
-    ``hot_rows`` is the posting count from which an account is salted when
-    the postings must be shuffled. Raises on any failure instead of
-    reporting it as a status.
+    ``partitions`` spreads both postings outputs over that many tasks. Every
+    run replaces all three outputs. Raises on any failure instead of reporting
+    it as a status.
     """
     tables = load_tables(spark, input_root, fmt=fmt)
     paths = output_paths(output_root)
     postings, accounts = tables["postings"], tables["accounts"]
-    # One measurement of the key sets serves both writes. Unless both the
-    # accounts keys and the unresolved posting keys are large, neither write
-    # shuffles postings; if both are, one salted shuffle serves both.
-    check = check_keys(postings, accounts, "account_id")
-    if quarantine and check.strategy == "shuffle join":
-        write_split_postings(
-            postings, accounts, paths["cleaned_transactions"], paths["orphan_transactions"], hot_rows
-        )
-    else:
-        write_cleaned_transactions(postings, accounts, paths["cleaned_transactions"], check)
-        if quarantine:
-            write_orphan_transactions(postings, accounts, paths["orphan_transactions"], check)
+    write_cleaned_transactions(postings, accounts, paths["cleaned_transactions"], partitions)
+    write_orphan_transactions(postings, accounts, paths["orphan_transactions"], partitions)
     write_loan_report(tables["loans"], accounts, paths["avg_loan_by_district"])
-    if not quarantine:
-        del paths["orphan_transactions"]
     return {"status": "success", "outputs": paths}

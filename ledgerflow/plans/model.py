@@ -132,6 +132,8 @@ def loan_features(
     )
     status = F.upper(F.trim(F.col("status")))
     label = F.when(status.isin(*ARREARS), F.lit(1.0)).when(status.isin(*SETTLED), F.lit(0.0))
+    # With a second column in their partitioning, the per-account tables are
+    # shuffled anew for each join, and Spark can split the hot account's loans.
     joined = (
         loans.select(
             "loan_id",
@@ -142,9 +144,9 @@ def loan_features(
             "duration",
             "payments",
         )
-        .join(homes, "account_id", "left")
+        .join(homes.repartition("account_id", "district_id"), "account_id", "left")
         .join(figures, "district_id", "left")
-        .join(owners, "account_id", "left")
+        .join(owners.repartition("account_id", "owners"), "account_id", "left")
         .join(history, ["loan_id", "account_id", "loan_month"], "left")
     )
     # Missing values (no account, no district figures, no postings) become

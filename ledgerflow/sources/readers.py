@@ -19,7 +19,7 @@ import os
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -105,18 +105,20 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return bind_by_position(spark.read.parquet(path), table.schema)
 
 
-def read_arrivals(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_arrivals(spark: SparkSession, root: str, name: str, load: Column | None = None) -> DataFrame:
     """A Parquet table bound to its schema, plus ``arrival``: the order rows were received.
 
-    ``arrival`` is (file modification time, file path, row position in the
-    file), taken from Spark's hidden file metadata of the scan, so files
-    added later, and rows later in a file, compare greater.
+    ``arrival`` is (load, part-file name, row position in the file). ``load``
+    is what orders the loads that a table was filled by, such as a part of
+    ``_metadata.file_path``; by default the table is one load. Part files of a
+    load are in row order by name, while their times follow the tasks that
+    happened to end first.
     """
     table = spec(name)
     raw = spark.read.parquet(table_path(root, table))
     arrival = F.struct(
-        F.col("_metadata.file_modification_time").alias("modified"),
-        F.col("_metadata.file_path").alias("file"),
+        (F.lit(0) if load is None else load).alias("load"),
+        F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.row_index").alias("row"),
     )
     with_arrival = raw.select(*[raw[c] for c in raw.columns], arrival.alias("arrival"))

@@ -17,8 +17,13 @@ def write_parquet(
     path: str,
     compression: str = "gzip",
     mode: str = "overwrite",
+    partitions: int | None = None,
 ) -> None:
-    """Unpartitioned Parquet; ``compression`` is the codec of the column chunks."""
+    """Unpartitioned Parquet; ``compression`` is the codec of the column chunks.
+
+    With ``partitions``, rows are dealt out evenly to that many tasks first.
+    """
+    df = df.repartition(partitions) if partitions else df
     df.write.mode(mode).option("compression", compression).parquet(path)
 
 
@@ -54,19 +59,3 @@ def write_csv_verbatim(
         .option("emptyValue", "")
         .csv(path)
     )
-
-
-def spread_small_input(df: DataFrame, source: DataFrame, partitions: int, *columns: str) -> DataFrame:
-    """Hash-spread ``df`` over ``partitions`` tasks when its driving scan has fewer splits.
-
-    A large input is already read by many tasks, so it is returned untouched
-    and pays no extra shuffle. A small input stored as one or a few row
-    groups is read by a single task, which would then also compress and
-    write every output row alone; spreading it by a near-unique column
-    (for example ``trans_id``) keeps the write parallel and the files even.
-    ``source`` must be a plain scan (no joins or aggregates), so counting
-    its splits only lists files and runs no job.
-    """
-    if source.rdd.getNumPartitions() >= partitions:
-        return df
-    return df.repartition(partitions, *columns)

@@ -27,3 +27,27 @@ def test_corrected_postings_keep_the_last_version(spark, data_dir, scale):
     rows = [norm(tuple(r)) for r in got.collect()]
     assert len(rows) == len(last)
     assert sorted(rows, key=repr) == sorted((norm(v) for v in last.values()), key=repr)
+
+
+def test_later_part_file_wins_whatever_its_time(spark, workdir):
+    """Made-up corrections: the part file with the later row was written first."""
+    import os
+
+
+    folder = os.path.join(workdir, "postings.parquet")
+    for name, amount in (("part-00000", 1.0), ("part-00001", 2.0)):
+        values = {"trans_id": 7, "account_id": 1, "amount": amount}
+        row = [values.get(column) for column in POSTINGS.column_names]
+        spark.createDataFrame([row], POSTINGS.schema).toPandas().to_parquet(os.path.join(workdir, name))
+        os.makedirs(folder, exist_ok=True)
+        os.rename(os.path.join(workdir, name), os.path.join(folder, f"{name}.parquet"))
+    os.utime(os.path.join(folder, "part-00001.parquet"), (1, 1))
+    kept = runs.corrected_postings(spark, workdir).collect()
+    assert [row.amount for row in kept] == [2.0]
+
+
+def test_day_with_a_line_end_is_no_day(spark):
+    from ledgerflow.functions.columns import is_iso_day
+
+    days = spark.createDataFrame([("1995-01-01",), ("1995-01-01\n",)], "date string")
+    assert [row[0] for row in days.select(is_iso_day("date")).collect()] == [True, False]

@@ -169,7 +169,7 @@ def test_batch_job_when_no_key_set_can_be_broadcast(spark, workdir):
     source, output = f"{workdir}/in", f"{workdir}/out"
     make_inputs(source)
     with _no_broadcast(spark):
-        paths = etl.run(spark, source, output, fmt="csv", hot_rows=2)["outputs"]
+        paths = etl.run(spark, source, output, fmt="csv")["outputs"]
         cleaned = spark.read.parquet(paths["cleaned_transactions"])
         assert sorted((tuple(r) for r in cleaned.collect()), key=repr) == EXPECTED_CLEANED
         dropped = {r.trans_id: r.reason for r in spark.read.parquet(paths["orphan_transactions"]).collect()}
@@ -182,7 +182,7 @@ def test_batch_job_split_on_dirty_tables(spark, data_dir, workdir):
 
     root = f"{data_dir}/odd"
     with _no_broadcast(spark):
-        paths = etl.run(spark, root, f"{workdir}/out", hot_rows=1000)["outputs"]
+        paths = etl.run(spark, root, f"{workdir}/out")["outputs"]
         cleaned = spark.read.parquet(paths["cleaned_transactions"])
         dropped = spark.read.parquet(paths["orphan_transactions"])
     postings, accounts = read_table(spark, root, "postings"), read_table(spark, root, "accounts")
@@ -191,3 +191,15 @@ def test_batch_job_split_on_dirty_tables(spark, data_dir, workdir):
     assert cleaned.columns == want_cleaned.columns and dropped.columns == want_dropped.columns
     assert cleaned.exceptAll(want_cleaned).count() == 0 and want_cleaned.exceptAll(cleaned).count() == 0
     assert dropped.exceptAll(want_dropped).count() == 0 and want_dropped.exceptAll(dropped).count() == 0
+
+
+def test_second_run_replaces_the_quarantine(spark, data_dir, workdir):
+    output = f"{workdir}/out"
+    etl.run(spark, f"{data_dir}/odd", output)
+    paths = etl.run(spark, f"{data_dir}/sf0.001", output, partitions=3)["outputs"]
+    from ledgerflow.plans.cleaning import orphan_transactions
+    from ledgerflow.sources.readers import read_table
+
+    want = orphan_transactions(*(read_table(spark, f"{data_dir}/sf0.001", name) for name in ("postings", "accounts")))
+    found = spark.read.parquet(paths["orphan_transactions"])
+    assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0

@@ -7,7 +7,6 @@ import contextlib
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.keysets import KeyCheck, broadcast_budget, check_keys, small_unresolved_keys
 from ledgerflow.operators.relational import filter_existing
 from ledgerflow.plans import activity, cleaning, runs
 from ledgerflow.sources.readers import read_table
@@ -34,49 +33,16 @@ def settings(spark, **conf):
                 spark.conf.set(k, v)
 
 
-def test_broadcast_budget_reads_the_session(spark):
-    with settings(spark, spark__sql__autoBroadcastJoinThreshold="64MB"):
-        assert broadcast_budget(spark) == 64 << 20
-    with settings(spark, spark__sql__autoBroadcastJoinThreshold="-1"):
-        assert broadcast_budget(spark) < 0
-
-
-def test_key_set_cleaning_does_not_shuffle_postings(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+def test_building_the_cleaning_plan_runs_no_job(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
     postings, accounts = read_table(spark, root, "postings"), read_table(spark, root, "accounts")
-    unresolved = small_unresolved_keys(postings, accounts, "account_id")
-    assert unresolved is not None
-    for check in (check_keys(postings, accounts, "account_id"), KeyCheck("account_id", unresolved=unresolved)):
-        for df in (
-            cleaning.clean_transactions(postings, accounts, check),
-            cleaning.orphan_transactions(postings, accounts, check),
-        ):
-            plan = final_plan(df)
-            assert "BroadcastHashJoin" in plan
-            assert "Exchange hashpartitioning" not in plan
-            assert "SortMergeJoin" not in plan
-
-
-def test_key_set_falls_back_beyond_the_budget(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
-    postings, accounts = read_table(spark, root, "postings"), read_table(spark, root, "accounts")
-    assert small_unresolved_keys(postings, accounts, "account_id", budget_bytes=1) is None
-    with settings(spark, spark__sql__autoBroadcastJoinThreshold="-1"):
-        assert small_unresolved_keys(postings, accounts, "account_id") is None
-        assert check_keys(postings, accounts, "account_id").strategy == "shuffle join"
-
-
-
-def test_key_check_picks_the_unresolved_set_between_the_sizes(spark):
-    # Made-up rows: 300 accounts, postings on all of them plus two unknown ids.
-    accounts = spark.createDataFrame([(a,) for a in range(300)], "account_id bigint")
-    postings = spark.createDataFrame(
-        [(i, i % 300 if i % 50 else 1000 + (i // 50) % 2) for i in range(3000)], "trans_id bigint, account_id bigint"
-    )
-    check = check_keys(postings, accounts, "account_id", budget_bytes=32 * 100)
-    assert check.strategy == "broadcast unresolved keys"
-    assert sorted(r.account_id for r in check.unresolved.collect()) == [1000, 1001]
-    assert check.keep(postings, accounts).count() + check.drop(postings, accounts).count() == 3000
+    spark.sparkContext.setJobGroup("cleaning-plan", "")
+    try:
+        cleaning.clean_transactions(postings, accounts)
+        cleaning.orphan_transactions(postings, accounts)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("cleaning-plan")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 @pytest.fixture
@@ -163,24 +129,3 @@ def test_hot_account_loans_are_split_in_the_district_report(spark):
     want = {r.district_id: r.m for r in pairs.groupBy("district_id").agg(F.avg("amount").alias("m")).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])) for k in want)
-
-
-def test_salted_tagging_splits_exactly_in_one_shuffle(spark, hot_postings):
-    from ledgerflow.operators.salted import tag_existing
-
-    postings, accounts = hot_postings
-    extra = spark.createDataFrame(
-        [(900_000, None, 1.0), (900_001, 999, 2.0), (900_001, 999, 2.0)], "trans_id bigint, account_id bigint, amount double"
-    )
-    postings = postings.unionByName(extra)
-    copied = accounts.unionByName(accounts.where("account_id <= 3"))
-    with settings(spark, spark__sql__autoBroadcastJoinThreshold="-1", spark__sql__adaptive__autoBroadcastJoinThreshold="-1"):
-        tagged = tag_existing(postings, copied, "account_id", hot_rows=10_000, salts=8)
-        plan = final_plan(tagged)
-        rows = tagged.collect()
-    assert len(rows) == postings.count()
-    assert tagged.columns == postings.columns + ["kept"]
-    dropped = sorted(r.trans_id for r in rows if not r.kept)
-    assert dropped == [900_000, 900_001, 900_001]
-    assert plan.count("Exchange hashpartitioning(account_id") >= 1
-    assert "_salt" in plan

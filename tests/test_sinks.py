@@ -95,17 +95,8 @@ def test_uri_roots_touch_only_the_two_roots(spark, data_dir, workdir):
     assert os.listdir(os.path.join(workdir, "out")) == ["accounts.parquet"]
 
 
-def test_spreading_only_touches_inputs_with_few_splits(spark, data_dir, workdir):
-    from ledgerflow.sources.sinks import spread_small_input
-
-    postings = read_table(spark, f"{data_dir}/sf0.01", "postings")
-    many = os.path.join(workdir, "many")
-    write_parquet(postings.repartition(16), many)
-    split = spark.read.parquet(many)
-    splits = split.rdd.getNumPartitions()
-    assert splits > 1
-    assert spread_small_input(split, split, splits, "trans_id") is split
-    single = spark.read.parquet(f"{data_dir}/sf0.01/postings.parquet")
-    assert single.rdd.getNumPartitions() < splits
-    spread = spread_small_input(single, single, splits, "trans_id")
-    assert spread is not single and spread.rdd.getNumPartitions() == splits
+def test_partitions_spread_the_write(spark, workdir):
+    path = os.path.join(workdir, "spread")
+    write_parquet(spark.range(100).coalesce(1), path, partitions=4)
+    assert len([name for name in os.listdir(path) if name.startswith("part-")]) == 4
+    assert spark.read.parquet(path).count() == 100
