@@ -28,6 +28,7 @@ from ledgerflow.llm.tables import keep
 
 _FOLD = byte_fold()
 _BLOCK_BITS = 4096
+_SKETCH_BITS = 2048
 _BIT_HASHES = mix(np.arange(1, _BLOCK_BITS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -82,6 +83,12 @@ def _keys(shingles: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.n
         yield _blocks(shingles, place, percent)
 
 
+def _bits(shingles: np.ndarray) -> bytes:
+    """The whole sketch, folded to a fixed number of bits; folding never adds a difference."""
+    flips = np.bincount((shingles & np.uint64(_SKETCH_BITS - 1)).astype(np.int64), minlength=_SKETCH_BITS) & 1
+    return np.packbits(flips.astype(np.uint8)).tobytes()
+
+
 def _sketched(documents: DataFrame, size: int, percent: int, log_words: int) -> DataFrame:
     """One row per document: its set's size and digest; with shingles and block keys if it can have a partner."""
 
@@ -96,7 +103,7 @@ def _sketched(documents: DataFrame, size: int, percent: int, log_words: int) ->
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                sizes, digests, sets, blocks = [], [], [], []
+                sizes, digests, bits, sets, blocks = [], [], [], [], []
                 for shingles in _sets(part, size):
                     use = []
                     for keys, filled, shared in _keys(shingles, percent) if len(shingles) else ():
@@ -109,25 +116,41 @@ def _sketched(documents: DataFrame, size: int, percent: int, log_words: int) ->
                     sizes.append(len(shingles))
                     digests.append(np.array([shingles.sum(), mix(shingles).sum(), len(shingles)], np.uint64).tobytes())
                     blocks.append(found)
+                    bits.append(np.frombuffer(_bits(shingles), np.uint64) if len(found) else shingles[:0])
                     sets.append(shingles if len(found) else shingles[:0])
-                columns = [lists(signed(np.concatenate(x)), np.array([len(y) for y in x])) for x in (sets, blocks)]
+                columns = [lists(signed(np.concatenate(x)), np.array([len(y) for y in x])) for x in (bits, sets, blocks)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *columns],
-                    names=["doc_id", "n_shingles", "digest", "shingles", "blocks"],
+                    names=["doc_id", "n_shingles", "digest", "bits", "shingles", "blocks"],
                 )
 
-    schema = "doc_id long, n_shingles long, digest binary, shingles array<long>, blocks array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, bits array<long>, shingles array<long>, blocks array<long>"
     return keep(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema), "sketches")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of ``a`` and ``b`` whose sets are similar enough, as links between their groups."""
-    one, other = (sets.select(F.col("doc").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
+    """The pairs of ``a`` and ``b`` whose sets are similar enough, as links between their groups.
+
+    Sketches that differ in more bits than similar sets can differ in elements
+    rule a pair out; only the other pairs meet with their whole sets.
+    """
+
+    def beside(rows: DataFrame, *columns: str) -> DataFrame:
+        for x in "ab":
+            rows = rows.join(sets.select(F.col("doc").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in columns)), x)
+        return rows
+
+    flips = F.aggregate(
+        F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda done, n: done + n
+    )
+    total = F.col("a_n_shingles") + F.col("b_n_shingles")
+    near = beside(pairs, "n_shingles", "bits").where(flips * (100 + percent) <= total * (100 - percent))
+    near = keep(near.select(pairs.columns), "near-sketches")
+    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    union = F.size("a_shingles") + F.size("b_shingles") - shared
     return (
-        pairs.join(one, "a")
-        .join(other, "b")
-        .where(shared * 100 >= percent * (F.size("a_set") + F.size("b_set") - shared))
+        beside(near, "shingles")
+        .where(shared * 100 >= percent * union)
         .select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))
     )
 
@@ -147,7 +170,7 @@ def near_duplicate_groups(
     sketched = _sketched(documents, shingle_words, percent, log_words)
     equal = sketched.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("doc"))
     equal = keep(equal, "equal-sets")
-    sets = sketched.where("size(blocks) > 0").select(F.col("doc_id").alias("doc"), "shingles")
+    sets = sketched.where("size(blocks) > 0").select(F.col("doc_id").alias("doc"), "n_shingles", "bits", "shingles")
     # Of equal sets, only the first document's blocks and shingles are used.
     blocks = (
         sketched.where("size(blocks) > 0")
