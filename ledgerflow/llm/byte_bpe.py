@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from ledgerflow.llm.pieces import PieceEncoder
+from ledgerflow.llm.pieces import ENCODED_BYTES, PieceEncoder
 from ledgerflow.llm.spans import slices
 
 
@@ -130,7 +130,7 @@ def encode_texts(documents: DataFrame, ranks_path: str, text: str = "text") -> D
         lengths = np.zeros(merger.size, np.int64)
         lengths[list(merger.ranks.values())] = [len(token) for token in merger.ranks]
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, ENCODED_BYTES):
                 ids, first = encoder([value or "" for value in part.column(text).to_pylist()])
                 ends = np.concatenate(([0], np.cumsum(lengths[ids])))
                 ends = (ends[1:] - np.repeat(ends[first[:-1]], np.diff(first))).astype(np.uint32)

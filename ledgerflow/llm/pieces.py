@@ -36,6 +36,7 @@ STATES = 8
 
 _WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _BLOCK = 64
+ENCODED_BYTES = 1_000_000
 POINT_BASE = 0xC2B2AE3D27D4EB4F
 
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 500_000
 SPACES = b" \t\n\x0b\x0c\r"
 _BASE = 0x9E3779B97F4A7C15
 _GRAM_BASE = 0xD6E8FEB86659FD93
@@ -50,7 +50,7 @@ class Rolling:
     """Hashes of any span of a run of values."""
 
     def __init__(self, values: np.ndarray, base: int) -> None:
-        up, self.down = _powers(base, 1 << max(21, int(len(values)).bit_length()))
+        up, self.down = _powers(base, 1 << max(17, int(len(values)).bit_length()))
         self.sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * up[: len(values)], out=self.sums[1:])
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.pieces import PieceEncoder
+from ledgerflow.llm.pieces import ENCODED_BYTES, PieceEncoder
 from ledgerflow.llm.spans import slices
 
 NO_ID = -(1 << 63)
@@ -68,7 +68,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
         encoder = _encoder(tokenizer_json.value)
         end, width = np.array([end_id], encoder.kind).tobytes(), np.dtype(encoder.kind).itemsize
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", ENCODED_BYTES):
                 ids, first = encoder([text or "" for text in part.column("text").to_pylist()])
                 data, records = ids.tobytes(), []
                 cuts = (first * width).tolist()
