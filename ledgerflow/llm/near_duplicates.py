@@ -49,7 +49,7 @@ def _blocks(shingles: np.ndarray, band: int, percent: int) -> tuple[np.ndarray,
     """
     largest = int(_bands(percent)[band + 1]) - 1
     differ = (largest + largest * 100 // percent) * (100 - percent) // (100 + percent)
-    shared = 3 + differ // 8
+    shared = 3 + differ // 2
     count = differ + shared
     block = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
     first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
