@@ -27,9 +27,9 @@ from ledgerflow.llm.spans import Words, byte_fold, lists, mix, signed, slices
 from ledgerflow.llm.tables import keep
 
 _FOLD = byte_fold()
-_BLOCK_BITS = 4096
+# So many bits that blocks with a single one set hardly agree by chance; they are never stored.
+_BLOCK_BITS = 1 << 32
 _SKETCH_BITS = 2048
-_BIT_HASHES = mix(np.arange(1, _BLOCK_BITS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 @lru_cache(maxsize=4)
@@ -49,13 +49,13 @@ def _blocks(shingles: np.ndarray, band: int, percent: int) -> tuple[np.ndarray,
     """
     largest = int(_bands(percent)[band + 1]) - 1
     differ = (largest + largest * 100 // percent) * (100 - percent) // (100 + percent)
-    shared = 3 + differ // 2
+    shared = 3 + differ // 4
     count = differ + shared
     block = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
     first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
     parity = np.zeros(count, np.uint64)
     parity[block[first].astype(np.int64)] = np.bitwise_xor.reduceat(
-        _BIT_HASHES[(shingles & np.uint64(_BLOCK_BITS - 1)).astype(np.int64)], first
+        mix((shingles & np.uint64(_BLOCK_BITS - 1)) + np.uint64(1)), first
     )
     places = np.arange(count, dtype=np.uint64) + np.uint64(band << 40)
     return mix(parity ^ mix(places)), parity != 0, shared
