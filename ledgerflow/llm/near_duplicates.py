@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,11 +46,12 @@ def _blocks(shingles: np.ndarray, band: int, percent: int) -> tuple[np.ndarray,
     """Keys of the sketch's blocks in one band, which blocks have a bit set, and how many a similar set shares.
 
     ``shingles`` must be sorted. The count of blocks exceeds the most elements
-    by which two similar sets can differ, with room for blocks without a bit.
+    by which two similar sets can differ. It is twice as many: half of the
+    blocks are then shared, which few sets manage that only hold common phrases.
     """
     largest = int(_bands(percent)[band + 1]) - 1
     differ = (largest + largest * 100 // percent) * (100 - percent) // (100 + percent)
-    shared = 3 + differ // 4
+    shared = 3 + differ
     count = differ + shared
     block = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
     first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
@@ -90,7 +92,7 @@ def _bits(shingles: np.ndarray) -> bytes:
 
 
 def _sketched(documents: DataFrame, size: int, percent: int, log_words: int) -> DataFrame:
-    """One row per document: its set's size and digest; with shingles and block keys if it can have a partner."""
+    """One row per document: its set's size and digest; with sketch and block keys if it can have a partner."""
 
     def all_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for part in slices(batch, "text"):
@@ -103,53 +105,78 @@ def _sketched(documents: DataFrame, size: int, percent: int, log_words: int) ->
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                sizes, digests, bits, sets, blocks = [], [], [], [], []
+                sizes, digests, bits, blocks = [], [], [], []
                 for shingles in _sets(part, size):
                     use = []
                     for keys, filled, shared in _keys(shingles, percent) if len(shingles) else ():
                         empty = len(keys) - int(filled.sum())
                         again = filters.value.has(keys, twice=True) & filled
-                        if again.sum() + empty >= shared:
+                        if empty >= shared:
                             # Blocks without a bit say little; they count only where they could be all that is shared.
-                            use.append(keys[again | ~filled] if empty >= shared else keys[again])
+                            use.append(keys[again | ~filled])
+                        elif again.sum() + empty >= shared:
+                            # So many blocks with a bit are shared that one of them is left without the largest keys.
+                            use.append(np.sort(keys[again])[: again.sum() + empty - shared + 1])
                     found = np.concatenate(use) if use else np.zeros(0, np.uint64)
                     sizes.append(len(shingles))
                     digests.append(np.array([shingles.sum(), mix(shingles).sum(), len(shingles)], np.uint64).tobytes())
                     blocks.append(found)
                     bits.append(np.frombuffer(_bits(shingles), np.uint64) if len(found) else shingles[:0])
-                    sets.append(shingles if len(found) else shingles[:0])
-                columns = [lists(signed(np.concatenate(x)), np.array([len(y) for y in x])) for x in (bits, sets, blocks)]
+                columns = [lists(signed(np.concatenate(x)), np.array([len(y) for y in x])) for x in (bits, blocks)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *columns],
-                    names=["doc_id", "n_shingles", "digest", "bits", "shingles", "blocks"],
+                    names=["doc_id", "n_shingles", "digest", "bits", "blocks"],
                 )
 
-    schema = "doc_id long, n_shingles long, digest binary, bits array<long>, shingles array<long>, blocks array<long>"
-    return keep(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema), "sketches")
+    schema = "doc_id long, n_shingles long, digest binary, bits array<long>, blocks array<long>"
+    return keep(documents.mapInArrow(sketch, schema), "sketches")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _sets_of(wanted: DataFrame, documents: DataFrame, size: int, log_words: int) -> DataFrame:
+    """``doc`` and ``shingles`` of the documents in column ``doc`` of ``wanted``, and of few others.
+
+    A filter of fixed size picks them while texts are read, so no text is shuffled.
+    """
+
+    def numbers(column: pa.Array) -> np.ndarray:
+        return mix(pc.fill_null(column, 0).to_numpy(zero_copy_only=False).view(np.uint64))
+
+    picked = seen_filters(wanted, lambda batch: iter([numbers(batch.column("doc"))]), log_words, ("once",))
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.filter(pa.array(picked.value.has(numbers(batch.column("doc_id"))))), "text"):
+                sets = list(_sets(part, size))
+                shingles = lists(signed(np.concatenate(sets)), np.array([len(x) for x in sets]))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), shingles], names=["doc", "shingles"])
+
+    return keep(documents.mapInArrow(shingle, "doc long, shingles array<long>"), "shingle-sets")
+
+
+def _similar(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, size: int, percent: int, log_words: int) -> DataFrame:
     """The pairs of ``a`` and ``b`` whose sets are similar enough, as links between their groups.
 
     Sketches that differ in more bits than similar sets can differ in elements
     rule a pair out; only the other pairs meet with their whole sets.
     """
 
-    def beside(rows: DataFrame, *columns: str) -> DataFrame:
+    def beside(rows: DataFrame, more: DataFrame, *columns: str) -> DataFrame:
         for x in "ab":
-            rows = rows.join(sets.select(F.col("doc").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in columns)), x)
+            rows = rows.join(more.select(F.col("doc").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in columns)), x)
         return rows
 
     flips = F.aggregate(
         F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda done, n: done + n
     )
     total = F.col("a_n_shingles") + F.col("b_n_shingles")
-    near = beside(pairs, "n_shingles", "bits").where(flips * (100 + percent) <= total * (100 - percent))
+    near = beside(pairs, sketches, "n_shingles", "bits").where(flips * (100 + percent) <= total * (100 - percent))
     near = keep(near.select(pairs.columns), "near-sketches")
+    wanted = near.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    sets = _sets_of(wanted, documents, size, log_words)
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     union = F.size("a_shingles") + F.size("b_shingles") - shared
     return (
-        beside(near, "shingles")
+        beside(near, sets, "shingles")
         .where(shared * 100 >= percent * union)
         .select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))
     )
@@ -167,11 +194,12 @@ def near_duplicate_groups(
     doc_id of the group. A document without words, null texts included, is
     alone. Rows with a null doc_id stay, in a group of their own.
     """
+    documents = documents.select(F.col("doc_id").cast("long"), "text")
     sketched = _sketched(documents, shingle_words, percent, log_words)
     equal = sketched.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("doc"))
     equal = keep(equal, "equal-sets")
-    sets = sketched.where("size(blocks) > 0").select(F.col("doc_id").alias("doc"), "n_shingles", "bits", "shingles")
-    # Of equal sets, only the first document's blocks and shingles are used.
+    sketches = sketched.where("size(blocks) > 0").select(F.col("doc_id").alias("doc"), "n_shingles", "bits")
+    # Of equal sets, only the first document's blocks are used.
     blocks = (
         sketched.where("size(blocks) > 0")
         .select(F.col("doc_id").alias("doc"), F.array_distinct("blocks").alias("blocks"))
@@ -200,7 +228,7 @@ def near_duplicate_groups(
                 F.col("doc").alias("b"), F.col("group").alias("b_group"),
             )
         pairs = keep(pairs.where("a_group <> b_group").drop("block").distinct(), "pairs")
-        links = keep(_similar(pairs, sets, percent), "similar-pairs")
+        links = keep(_similar(pairs, sketches, documents, shingle_words, percent, log_words), "similar-pairs")
         if links.isEmpty():
             continue
         joined = components(links)
