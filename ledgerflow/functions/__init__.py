@@ -5,6 +5,7 @@ from ledgerflow.functions.columns import (
     DEBIT_TYPES,
     ISO_DAY_PATTERN,
     TYPE_FIXES,
+    any_day,
     count_where,
     fixed_type,
     is_iso_day,
@@ -19,6 +20,7 @@ __all__ = [
     "DEBIT_TYPES",
     "ISO_DAY_PATTERN",
     "TYPE_FIXES",
+    "any_day",
     "count_where",
     "fixed_type",
     "is_iso_day",

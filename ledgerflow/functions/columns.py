@@ -53,6 +53,14 @@ def iso_month(column: Column | str) -> Column:
     return F.when(is_iso_day(source), F.substring(source, 1, 7))
 
 
+def any_day(column: Column | str) -> Column:
+    """The date in a ``YYYY-MM-DD``, ``YYMMDD`` (19YY) or ``DD.MM.YYYY`` string, else null."""
+    source = F.col(column) if isinstance(column, str) else column
+    short = F.regexp_replace(source, r"^([0-9]{2})([0-9]{2})([0-9]{2})\z", "19$1-$2-$3")
+    iso = F.regexp_replace(short, r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z", "$3-$2-$1")
+    return F.when(is_iso_day(iso), iso.try_cast("date"))
+
+
 def is_number(column: Column | str) -> Column:
     """Neither null nor NaN."""
     source = F.col(column) if isinstance(column, str) else column

@@ -20,7 +20,7 @@ from ledgerflow.operators.relational import (
     lookup,
     replace_values as recode_values,
 )
-from ledgerflow.plans import activity, cleaning, etl, model, quality, reports
+from ledgerflow.plans import activity, books, cleaning, etl, model, quality, reports
 from ledgerflow.session import scratch_folder
 from ledgerflow.sources.readers import as_uri, load_tables, read_arrivals, read_csv, read_table
 from ledgerflow.sources.sinks import write_csv, write_parquet
@@ -302,6 +302,27 @@ def order_totals_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     return activity.order_totals_by_symbol(read_table(spark, root, "payment_orders"))
 
 
+def _history(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """``ledger`` or ``loan_statuses``; they come as Parquet only, with named columns."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def balance_continuity(spark: SparkSession, root: str) -> DataFrame:
+    return books.balance_continuity(_history(spark, root, "ledger"))
+
+
+def average_daily_balance(spark: SparkSession, root: str) -> DataFrame:
+    return books.average_daily_balance(_history(spark, root, "ledger"), read_table(spark, root, "accounts"))
+
+
+def loan_payment_match(spark: SparkSession, root: str) -> DataFrame:
+    return books.loan_payment_match(read_table(spark, root, "loans"), _history(spark, root, "ledger"))
+
+
+def arrears_by_vintage(spark: SparkSession, root: str) -> DataFrame:
+    return books.arrears_by_vintage(read_table(spark, root, "loans"), _history(spark, root, "loan_statuses"))
+
+
 def loan_status_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the arrears model on the labelled loans and score every loan."""
     tables = _open(spark, root, "loans", "accounts", "districts", "postings", "dispositions", "holders")
