@@ -9,6 +9,8 @@ equal blocks are found by a join. Pairs found so are verified on whole sets.
 Only links between groups matter, so a large group is never paired with itself:
 first all documents with equal sets become one, then everyone in a block is
 held against one of them, and only documents that are still apart are paired.
+Where many are left in one block, tasks compare their sketches chunk by chunk
+and make rows only of the pairs that agree.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ _FOLD = byte_fold()
 # So many bits that blocks with a single one set hardly agree by chance; they are never stored.
 _BLOCK_BITS = 1 << 32
 _SKETCH_BITS = 2048
+# Blocks with more members are compared in tasks, so many members at a time.
+_CROWD = 50
+_CHUNK = 2000
 
 
 @lru_cache(maxsize=4)
@@ -182,6 +187,44 @@ def _similar(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, size:
     )
 
 
+def _pairs_in_crowds(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups that share a block with many members and whose sketches agree.
+
+    ``members`` has ``block``, its ``count``, ``doc`` and ``group``. Chunks of
+    bounded size are held against each other inside tasks, so that no row is
+    made for a pair that its sketches rule out.
+    """
+    chunks = F.ceil(F.col("count") / _CHUNK)
+    dealt = (
+        members.join(sketches, "doc")
+        .withColumn("own", F.pmod(F.xxhash64("doc"), chunks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        .select("block", "low", "high", "own", "doc", "group", "n_shingles", "bits")
+    )
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        own, low, high, doc, group, sizes = (
+            rows[name].to_numpy() for name in ("own", "low", "high", "doc", "group", "n_shingles")
+        )
+        bits = rows["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(doc), -1)
+        # Within one chunk each pair is met from both sides, and the first counts.
+        right = np.flatnonzero(own == high)
+        found = []
+        for left in np.flatnonzero(own == low):
+            flips = np.bitwise_count(bits[right] ^ bits[left]).sum(axis=1, dtype=np.int64)
+            near = (flips * (100 + percent) <= (sizes[right] + sizes[left]) * (100 - percent)) & (group[right] != group[left])
+            if low[0] == high[0]:
+                near &= doc[right] > doc[left]
+            found.append(np.stack((np.full(near.sum(), left), right[near])))
+        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        a, b = np.where(doc[a] < doc[b], a, b), np.where(doc[a] < doc[b], b, a)
+        return pa.table({"a": doc[a], "a_group": group[a], "b": doc[b], "b_group": group[b]})
+
+    return dealt.groupBy("block", "low", "high").applyInArrow(compare, "a long, a_group long, b long, b_group long")
+
+
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = 5, percent: int = 80, log_words: int = LOG_WORDS
 ) -> DataFrame:
@@ -213,21 +256,26 @@ def near_duplicate_groups(
     for choice in (F.col("doc"), F.xxhash64("doc", "block"), None):
         placed = keep(blocks.join(groups, "doc"), "placed-blocks")
         apart = placed.groupBy("block").agg(
-            F.min("group").alias("low"), F.max("group").alias("high"),
+            F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("count"),
             *([] if choice is None else [F.min_by(F.struct("doc", "group"), choice).alias("star")]),
         ).where("low < high").drop("low", "high")
         if choice is None:
+            members = keep(placed.join(apart, "block"), "members-apart")
             left, right = (
-                placed.join(apart, "block").select("block", F.col("doc").alias(x), F.col("group").alias(f"{x}_group"))
+                members.where(F.col("count") <= _CROWD).select(
+                    "block", F.col("doc").alias(x), F.col("group").alias(f"{x}_group")
+                )
                 for x in "ab"
             )
-            pairs = left.join(right, "block").where("a < b")
+            columns = ["a", "a_group", "b", "b_group"]
+            crowded = _pairs_in_crowds(members.where(F.col("count") > _CROWD), sketches, percent)
+            pairs = left.join(right, "block").where("a < b and a_group <> b_group").select(columns).union(crowded)
         else:
             pairs = placed.join(apart, "block").select(
                 F.col("star.doc").alias("a"), F.col("star.group").alias("a_group"),
                 F.col("doc").alias("b"), F.col("group").alias("b_group"),
             )
-        pairs = keep(pairs.where("a_group <> b_group").drop("block").distinct(), "pairs")
+        pairs = keep(pairs.where("a_group <> b_group").distinct(), "pairs")
         links = keep(_similar(pairs, sketches, documents, shingle_words, percent, log_words), "similar-pairs")
         if links.isEmpty():
             continue
