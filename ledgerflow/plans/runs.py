@@ -20,7 +20,7 @@ from ledgerflow.operators.relational import (
     lookup,
     replace_values as recode_values,
 )
-from ledgerflow.plans import activity, books, cleaning, etl, model, quality, reports
+from ledgerflow.plans import activity, books, cleaning, etl, model, quality, reports, segments
 from ledgerflow.session import scratch_folder
 from ledgerflow.sources.readers import as_uri, load_tables, read_arrivals, read_csv, read_table
 from ledgerflow.sources.sinks import write_csv, write_parquet
@@ -329,6 +329,11 @@ def loan_status_model(spark: SparkSession, root: str) -> DataFrame:
     return model.loan_status_model(*tables)
 
 
+def account_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Sort accounts into five segments of similar behaviour."""
+    return segments.account_segments(*_open(spark, root, "postings", "accounts"))
+
+
 # Data quality -----------------------------------------------------------------
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
