@@ -114,9 +114,10 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_loss: float = 0.01,
         for rule, (value, cutoffs) in RULES.items()
     ]
     counts = good.select("stratum", F.inline(F.array(*passed))).groupBy("stratum", "rule", "passed").count()
+    # A document above a cut-off is above all stricter ones too: ``place`` is how many that makes, the most for the mildest.
     tried = F.array(
         *(
-            F.struct(F.lit(rule).alias("rule"), F.lit(i + 1).alias("place"), F.lit(cutoff).alias("cutoff"))
+            F.struct(F.lit(rule).alias("rule"), F.lit(len(cutoffs) - i).alias("place"), F.lit(cutoff).alias("cutoff"))
             for rule, (_, cutoffs) in RULES.items()
             for i, cutoff in enumerate(cutoffs)
         )
@@ -129,7 +130,7 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_loss: float = 0.01,
         "left",
     )
     # One row per stratum, rule and cut-off from here on.
-    series = Window.partitionBy("stratum", "rule").orderBy("place")
+    series = Window.partitionBy("stratum", "rule").orderBy(F.desc("place"))
     return (
         found.groupBy("t.stratum", "t.rule", "place", "cutoff", "n", "strata")
         .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("lost"))
