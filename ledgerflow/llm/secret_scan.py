@@ -48,6 +48,7 @@ class CharacterClass:
 
 CLASSES = (
     CharacterClass("hexadecimal", "0123456789abcdef", 2.9),
+    CharacterClass("upper-case hexadecimal", "0123456789ABCDEF", 2.9),
     CharacterClass("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.7),
 )
 _CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}+"
