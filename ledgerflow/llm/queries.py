@@ -16,6 +16,7 @@ from ledgerflow.llm.quality_rules import judge_quality
 from ledgerflow.llm.quality_votes import score_quality
 from ledgerflow.llm.secret_scan import KINDS, scan_secrets
 from ledgerflow.llm.substring_dedup import drop_repeated_passages
+from ledgerflow.llm.token_counts import count_tokens
 from ledgerflow.llm.token_files import index_token_files, write_token_files
 from ledgerflow.session import scratch_folder
 
@@ -127,3 +128,11 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", (_share(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its bytes and tokens, and whether it is too long for a context of 512 tokens."""
+    texts = _table(spark, root, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text"
+    )
+    return count_tokens(texts, _tokenizer("byte_bpe_50k.json")).withColumn("over_limit", F.col("n_tokens") > 512)

@@ -20,6 +20,7 @@ SPACES = b" \t\n\x0b\x0c\r"
 _BASE = 0x9E3779B97F4A7C15
 _GRAM_BASE = 0xD6E8FEB86659FD93
 _WRAP = (1 << 64) - 1
+_PRIMES = ((1 << 31) - 1, (1 << 31) - 19)
 
 
 def byte_fold(separators: bytes = SPACES, lower: bool = True) -> np.ndarray:
@@ -38,24 +39,41 @@ def mix(value: np.ndarray) -> np.ndarray:
     return value ^ (value >> np.uint64(31))
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse modulo 2**64."""
-    up, down = np.full(size, base, np.uint64), np.full(size, pow(base, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+@lru_cache(maxsize=16)
+def _powers(base: int, size: int, prime: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a base and of its inverse modulo a prime; ``size`` is a power of two."""
+    both = []
+    for step in (base % prime, pow(base, -1, prime)):
+        powers = np.ones(1, np.uint64)
+        while len(powers) < size:
+            powers = np.append(powers, powers * np.uint64(pow(step, len(powers), prime)) % np.uint64(prime))
+        both.append(powers)
+    return both[0], both[1]
 
 
 class Rolling:
-    """Hashes of any span of a run of values."""
+    """Hashes of any span of a run of values.
+
+    They are polynomials modulo two primes below 2**31. Unlike sums modulo
+    2**64, these do not collide on texts built from two alternating parts.
+    """
 
     def __init__(self, values: np.ndarray, base: int) -> None:
-        up, self.down = _powers(base, 1 << max(17, int(len(values)).bit_length()))
-        self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * up[: len(values)], out=self.sums[1:])
+        size = 1 << max(17, int(len(values)).bit_length())
+        self.parts = []
+        for prime in _PRIMES:
+            up, down = _powers(base, size, prime)
+            largest = int(values.max(initial=0))
+            terms = (values if largest < 1 << 33 else values % np.uint64(prime)) * up[: len(values)]
+            if largest * prime * len(values) > _WRAP:
+                terms %= np.uint64(prime)
+            sums = np.zeros(len(values) + 1, np.uint64)
+            np.cumsum(terms, out=sums[1:])
+            self.parts.append((np.uint64(prime), sums, down))
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.down[start])
+        one, other = ((sums[end] - sums[start]) % prime * down[start] % prime for prime, sums, down in self.parts)
+        return mix(one << np.uint64(32) | other)
 
 
 class Texts:
