@@ -11,6 +11,7 @@ from ledgerflow.llm.byte_bpe import decode_texts, encode_texts
 from ledgerflow.llm.decontamination import contamination
 from ledgerflow.llm.language_model import score_texts
 from ledgerflow.llm.line_dedup import drop_repeated_lines
+from ledgerflow.llm.manifest import check_records, record_digest
 from ledgerflow.llm.near_duplicates import near_duplicate_groups
 from ledgerflow.llm.quality_rules import judge_quality
 from ledgerflow.llm.quality_votes import score_quality
@@ -136,3 +137,15 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text"
     )
     return count_tokens(texts, _tokenizer("byte_bpe_50k.json")).withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def manifest_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its place in the dataset's hash tree, and whether a copy still fits there.
+
+    Half of the documents are checked as a copy that has lost its line ends.
+    """
+    rest = ("doc_id", "source", "lang", "n_chars")
+    documents = _table(spark, root, "documents").withColumn("leaf", record_digest(*map(F.col, rest), F.col("text")))
+    cut = record_digest(*map(F.col, rest), F.replace("text", F.lit("\n"), F.lit("")))
+    damaged = (_share(2) == 0) & F.col("text").contains("\n")
+    return check_records(documents.select("doc_id", "source", "leaf", F.when(damaged, cut).otherwise(F.col("leaf")).alias("claim")))
