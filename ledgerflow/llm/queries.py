@@ -15,6 +15,7 @@ from ledgerflow.llm.manifest import check_records, record_digest
 from ledgerflow.llm.near_duplicates import near_duplicate_groups
 from ledgerflow.llm.quality_rules import judge_quality
 from ledgerflow.llm.quality_votes import score_quality
+from ledgerflow.llm.ranked_search import ranked_search
 from ledgerflow.llm.secret_scan import KINDS, scan_secrets
 from ledgerflow.llm.substring_dedup import drop_repeated_passages
 from ledgerflow.llm.token_counts import count_tokens
@@ -149,3 +150,8 @@ def manifest_check(spark: SparkSession, root: str) -> DataFrame:
     cut = record_digest(*map(F.col, rest), F.replace("text", F.lit("\n"), F.lit("")))
     damaged = (_share(2) == 0) & F.col("text").contains("\n")
     return check_records(documents.select("doc_id", "source", "leaf", F.when(damaged, cut).otherwise(F.col("leaf")).alias("claim")))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """Per benchmark item: the 20 documents that match its terms best."""
+    return ranked_search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
