@@ -29,9 +29,9 @@ from ledgerflow.llm.spans import Rolling, Words, byte_fold, cut_strings, slices
 from ledgerflow.llm.tables import keep
 
 _FOLD = byte_fold(lower=False)
-_SLICE = 1 << 22
+_SLICE = 1 << 20
 _LOG_SLOTS = 18
-_CACHED = 500_000
+_CACHED = 200_000
 
 
 class Pieces:
@@ -131,7 +131,7 @@ def _counter(tokenizer_json: bytes) -> TokenCounter:
 def frequent_words(documents: DataFrame, share: float) -> list[str]:
     """Words between white space that make up at least ``share`` of all words, at most 1 / ``share``; most frequent first.
 
-    A word is counted in every stretch of about 4 MB in which it stands twice
+    A word is counted in every stretch of about 1 MB in which it stands twice
     or more, and reaches ``share``. So counts may fall short for words that
     are frequent in few places.
     """
