@@ -61,6 +61,14 @@ def any_day(column: Column | str) -> Column:
     return F.when(is_iso_day(iso), iso.try_cast("date"))
 
 
+# The same in SQL (DuckDB dialect), for the reference queries; to be formatted with a column.
+ANY_DAY_SQL = """TRY_CAST(CASE
+    WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN {0}
+    WHEN regexp_full_match({0}, '[0-9]{{6}}') THEN '19' || {0}[1:2] || '-' || {0}[3:4] || '-' || {0}[5:6]
+    WHEN regexp_full_match({0}, '[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{4}}') THEN {0}[7:10] || '-' || {0}[4:5] || '-' || {0}[1:2]
+END AS DATE)"""
+
+
 def is_number(column: Column | str) -> Column:
     """Neither null nor NaN."""
     source = F.col(column) if isinstance(column, str) else column

@@ -20,7 +20,8 @@ def _months(start: Column, end: Column) -> Column:
     return F.when(F.trunc(start, "month") <= F.trunc(end, "month"), months)
 
 
-def _month_number(day: Column) -> Column:
+def month_number(day: Column) -> Column:
+    """Calendar months since year 0."""
     return F.year(day) * 12 + F.month(day)
 
 
@@ -147,8 +148,8 @@ def arrears_by_vintage(loans: DataFrame, statuses: DataFrame) -> DataFrame:
         .join(fallen, "loan_id", "left")
         .select(
             F.concat(F.date_format("granted", "yyyy"), F.lit("Q"), F.quarter("granted")).alias("vintage"),
-            (_month_number(end) - closing).alias("oldest"),
-            F.greatest(F.lit(0), _month_number(F.col("fallen")) - closing).alias("age"),
+            (month_number(end) - closing).alias("oldest"),
+            F.greatest(F.lit(0), month_number(F.col("fallen")) - closing).alias("age"),
             F.col("fallen").isNotNull().alias("late"),
         )
         .groupBy("vintage", "oldest", F.when(F.col("late"), F.col("age")).alias("age"))

@@ -8,6 +8,8 @@ read back, so the result shows what was actually stored.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,15 @@ from ledgerflow.operators.relational import (
     lookup,
     replace_values as recode_values,
 )
-from ledgerflow.plans import activity, books, cleaning, etl, model, quality, reports, segments
+from ledgerflow.plans import activity, books, cleaning, counterparties, etl, forecast, loan_history, model, quality, reports, segments
 from ledgerflow.session import scratch_folder
 from ledgerflow.sources.readers import as_uri, load_tables, read_arrivals, read_csv, read_table
 from ledgerflow.sources.sinks import write_csv, write_parquet
 
 
+LOG = logging.getLogger(__name__)
+
+
 def _open(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     tables = load_tables(spark, root, names)
     return [tables[n] for n in names]
@@ -323,6 +328,38 @@ def arrears_by_vintage(spark: SparkSession, root: str) -> DataFrame:
     return books.arrears_by_vintage(read_table(spark, root, "loans"), _history(spark, root, "loan_statuses"))
 
 
+def entry_loan_status(spark: SparkSession, root: str) -> DataFrame:
+    return loan_history.entry_loan_status(_history(spark, root, "ledger"), _history(spark, root, "loan_statuses"))
+
+
+def arrears_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Score the loans that run at the cut-off, and log how well the scores rank what happened later."""
+    scored = forecast.arrears_forecast(
+        read_table(spark, root, "loans"), _history(spark, root, "loan_statuses"), _history(spark, root, "ledger")
+    ).checkpoint()
+    LOG.info("pairs of loans that the scores rank right: %.3f", forecast.ranking_quality(scored))
+    return scored
+
+
+def arrears_survival(spark: SparkSession, root: str) -> DataFrame:
+    return loan_history.arrears_survival(read_table(spark, root, "loans"), _history(spark, root, "loan_statuses"))
+
+
+def recurring_payments(spark: SparkSession, root: str) -> DataFrame:
+    return counterparties.recurring_payments(*_open(spark, root, "postings", "accounts"))
+
+
+def counterparties_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Store one summary of the counterparties per month, then answer every span of months from these."""
+    path = scratch_folder(spark, "monthly-counterparties")
+    write_parquet(counterparties.monthly_counterparties(*_open(spark, root, "postings", "accounts")), path)
+    return counterparties.counterparties_in_spans(spark.read.parquet(path))
+
+
+def counterparty_rank(spark: SparkSession, root: str) -> DataFrame:
+    return counterparties.counterparty_rank(*_open(spark, root, "postings", "accounts"))
+
+
 def loan_status_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the arrears model on the labelled loans and score every loan."""
     tables = _open(spark, root, "loans", "accounts", "districts", "postings", "dispositions", "holders")

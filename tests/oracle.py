@@ -14,7 +14,7 @@ from ledgerflow.catalog import TABLES
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per table under ``root``."""
     con = duckdb.connect()
-    for name in TABLES:
+    for name in (*TABLES, "ledger", "loan_statuses"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 

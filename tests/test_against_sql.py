@@ -7,7 +7,7 @@ import math
 import pytest
 
 from ledgerflow.catalog import POSTINGS
-from ledgerflow.plans import activity, cleaning, quality, reports, runs
+from ledgerflow.plans import activity, cleaning, counterparties, loan_history, quality, reports, runs
 from ledgerflow.session import scratch_folder
 from ledgerflow.sources.readers import read_csv, read_table
 from ledgerflow.sources.sinks import write_csv_verbatim
@@ -69,6 +69,9 @@ CASES = {
     runs.orphan_payment_orders: cleaning.ORPHAN_PAYMENT_ORDERS_SQL,
     runs.month_end_balances: activity.MONTH_END_BALANCES_SQL,
     runs.district_activity: activity.DISTRICT_ACTIVITY_SQL,
+    runs.entry_loan_status: loan_history.ENTRY_LOAN_STATUS_SQL,
+    runs.arrears_survival: loan_history.ARREARS_SURVIVAL_SQL,
+    runs.recurring_payments: counterparties.RECURRING_PAYMENTS_SQL,
 }
 
 SCALES = ["sf0.01", "odd"]
