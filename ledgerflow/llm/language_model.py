@@ -87,6 +87,23 @@ def _fit(words: DataFrame, pieces: list[str], scores: np.ndarray, rounds: int) -
     return context.broadcast(vocabulary)
 
 
+def _least_count(words: DataFrame, most: int) -> int:
+    """The count from which a word is frequent, so that no more than ``most`` words are.
+
+    Words are counted by the size of their counts first, in steps of a
+    sixteenth; only these few hundred sums leave the tasks.
+    """
+    scale = F.floor(16 * F.log2(F.col("n").cast("double"))).alias("scale")
+    sizes = words.where("n > 0").groupBy(scale).agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("least"))
+    found, least = 0, 1 << 62
+    for row in sizes.orderBy(F.desc("scale")).collect():
+        found += row["words"]
+        if found > most:
+            break
+        least = row["least"]
+    return least
+
+
 def score_texts(
     documents: DataFrame, training: Column, model_path: str, rounds: int = 1, frequent_words: int = 200_000
 ) -> DataFrame:
@@ -117,7 +134,7 @@ def score_texts(
             yield pa.RecordBatch.from_arrays(columns, names=["key", "n", "base", "lattice"])
 
     scored = keep(counted.mapInArrow(score, "key long, n long, base double, lattice double"), "word-scores")
-    top = scored.orderBy(F.desc("n"), "key").limit(frequent_words).toPandas().sort_values("key")
+    top = scored.where(F.col("n") >= _least_count(scored, frequent_words)).toPandas().sort_values("key")
     frequent = documents.sparkSession.sparkContext.broadcast({name: top[name].to_numpy() for name in top})
     end = (ends, math.log10((ends + floor) / scale), math.log10((ends + 1) / (tokens + 2)))
 
