@@ -1,18 +1,19 @@
 r"""Quality rules whose cut-offs keep the loss of good documents under a stated risk.
 
 Each rule looks at one share of a text, such as repeated words, and rejects
-documents above a cut-off. Cut-offs are tried from the mildest to the strictest
-on labelled documents of each stratum. One is accepted while an exact binomial
-test shows that it rejects at most the allowed share of good documents; the
-error level is divided by the number of rules and strata, and the first cut-off
-that fails ends its series, so no further correction is needed within it.
+documents above a cut-off. The cut-offs of all rules form one series, from the
+mildest ones to the strictest. On labelled documents of each stratum, one cut-off
+after another is added while an exact binomial test shows that all of them together
+reject at most the allowed share of good documents. The first one that fails ends
+the series, so no correction is needed within it; the error level is divided by
+the number of strata.
 
 Everything runs on built-in column functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.expressions import let
@@ -97,49 +98,39 @@ def _chance(n: Column, found: Column, share: float) -> Column:
     return F.when(found < n * share, F.aggregate(terms, start, step, lambda done: done["sum"])).otherwise(1.0)
 
 
+def _series() -> list[tuple[str, float]]:
+    """Rule and cut-off of every step: the mildest cut-off of each rule, then the second of each, and so on."""
+    longest = max(len(cutoffs) for _, cutoffs in RULES.values())
+    return [(rule, cutoffs[i]) for i in range(longest) for rule, (_, cutoffs) in RULES.items() if i < len(cutoffs)]
+
+
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_loss: float = 0.01, error: float = 0.05) -> DataFrame:
-    """``stratum``, ``rule`` and ``cutoff``: the strictest cut-off that is safe, where there is one.
+    """``stratum`` and, named for each rule, its strictest cut-off that is safe; null where none is.
 
     ``measured`` has ``doc_id``, ``stratum`` and the counts of
     ``text_measures``; ``labels`` has ``doc_id`` and ``quality``, 1 for good.
     With probability 1 - ``error``, all rules together reject at most
-    ``max_loss`` of the good documents of every stratum.
+    ``max_loss`` of the good documents of every stratum. A stratum needs about
+    450 good documents for its first cut-off if there are four strata.
     """
-    share = max_loss / len(RULES)
+    series = _series()
     good = measured.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    passed = [
-        F.struct(
-            F.lit(rule).alias("rule"), sum((F.expr(value) > cutoff).cast("int") for cutoff in cutoffs).alias("passed")
-        )
-        for rule, (value, cutoffs) in RULES.items()
-    ]
-    counts = good.select("stratum", F.inline(F.array(*passed))).groupBy("stratum", "rule", "passed").count()
-    # A document above a cut-off is above all stricter ones too: ``place`` is how many that makes, the most for the mildest.
-    tried = F.array(
-        *(
-            F.struct(F.lit(rule).alias("rule"), F.lit(len(cutoffs) - i).alias("place"), F.lit(cutoff).alias("cutoff"))
-            for rule, (_, cutoffs) in RULES.items()
-            for i, cutoff in enumerate(cutoffs)
-        )
-    )
-    strata = counts.groupBy("stratum").agg((F.sum("count") / len(RULES)).cast("long").alias("n"))
-    tests = strata.crossJoin(strata.agg(F.count(F.lit(1)).alias("strata"))).select("*", F.inline(tried))
-    found = tests.alias("t").join(
-        counts.alias("c"),
-        F.col("t.stratum").eqNullSafe(F.col("c.stratum")) & (F.col("t.rule") == F.col("c.rule")) & (F.col("passed") >= F.col("place")),
-        "left",
-    )
-    # One row per stratum, rule and cut-off from here on.
-    series = Window.partitionBy("stratum", "rule").orderBy(F.desc("place"))
-    return (
-        found.groupBy("t.stratum", "t.rule", "place", "cutoff", "n", "strata")
-        .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("lost"))
-        .withColumn("safe", _chance(F.col("n"), F.col("lost"), share) <= error / (F.col("strata") * len(RULES)))
-        .withColumn("safe", F.min("safe").over(series))
-        .where("safe")
-        .groupBy("stratum", "rule")
-        .agg(F.min("cutoff").alias("cutoff"))
-    )
+    # The step that first rejects a document, counted from 1; the last number means none.
+    first = F.least(*(F.when(F.expr(RULES[rule][0]) > cutoff, i) for i, (rule, cutoff) in enumerate(series, 1)), F.lit(len(series) + 1))
+    counts = keep(good.groupBy("stratum", first.alias("step")).agg(F.count(F.lit(1)).alias("n")), "rejections")
+    strata = counts.groupBy("stratum").agg(F.sum("n").alias("n"), F.collect_list(F.struct("step", "n")).alias("lost"))
+    level = error / max(strata.count(), 1)
+
+    def fails(step: Column) -> Column:
+        lost = F.aggregate("lost", F.lit(0).cast("long"), lambda done, x: done + F.when(x["step"] <= step, x["n"]).otherwise(0))
+        return let(lost, lambda own: _chance(F.col("n"), own, max_loss) > level)
+
+    steps = F.sequence(F.lit(1), F.lit(len(series)))
+    end = F.coalesce(F.get(F.filter(steps, fails), F.lit(0)), F.lit(len(series) + 1))
+    cutoffs = {
+        rule: F.least(*(F.when(F.col("end") > i, cutoff) for i, (own, cutoff) in enumerate(series, 1) if own == rule)) for rule in RULES
+    }
+    return strata.select("stratum", end.alias("end")).select("stratum", *(cutoff.alias(rule) for rule, cutoff in cutoffs.items()))
 
 
 def judge_quality(
@@ -158,9 +149,8 @@ def judge_quality(
         ),
         "text-measures",
     )
-    cutoffs = fit_cutoffs(measured, labels, max_loss, error).groupBy("stratum").pivot("rule", list(RULES)).agg(F.first("cutoff"))
-    cutoffs = keep(cutoffs.withColumnRenamed("stratum", "own"), "cutoffs")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    cutoffs = keep(fit_cutoffs(measured.where(~failed), labels, max_loss, error).withColumnRenamed("stratum", "own"), "cutoffs")
     rejected = F.lit(False)
     for rule, (value, _) in RULES.items():
         rejected = rejected | F.coalesce(F.expr(value) > F.col(rule), F.lit(False))
