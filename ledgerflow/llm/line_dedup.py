@@ -59,12 +59,9 @@ def repeated_lines(
 
     found = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(suspects, "doc_id long, key long")
     found = keep(found, "suspected-lines")
-    shared = (
-        found.distinct()
-        .groupBy("key")
-        .agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("first_doc"))
-        .where(F.col("docs") >= min_docs)
-    )
+    counts = found.distinct().groupBy("key").agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("first_doc"))
+    # Written first, the shared keys are broadcast if few; else Spark can split a line that very many documents hold.
+    shared = keep(counts.where(F.col("docs") >= min_docs), "shared-lines")
     return (
         found.join(shared, "key")
         .groupBy("doc_id")
@@ -90,8 +87,8 @@ def drop_repeated_lines(
     one empty line and becomes an empty text. Other columns stay.
     """
     rest = documents.drop("shared_keys", "first_keys", "n_lines", "n_dropped")
-    lines = repeated_lines(documents, min_docs, min_chars, log_words).withColumnRenamed("doc_id", "lines_doc_id")
-    joined = rest.join(lines, rest["doc_id"].eqNullSafe(lines["lines_doc_id"]), "left").drop("lines_doc_id")
+    lines = repeated_lines(documents, min_docs, min_chars, log_words)
+    joined = rest.join(lines, rest["doc_id"].eqNullSafe(lines["doc_id"]), "left").drop(lines["doc_id"])
     names = rest.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
