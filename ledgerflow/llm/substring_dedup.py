@@ -96,14 +96,20 @@ def repeated_passages(documents: DataFrame, window: int = 50, log_words: int = L
 
     schema = "doc_id long, first long, stretch long, windows array<long>"
     found = keep(texts.mapInArrow(stretches, schema), "stretches")
-    earliest = found.groupBy("stretch").agg(F.min("doc_id").alias("earliest"))
-    placed = keep(found.join(earliest, "stretch").drop("stretch"), "placed-stretches")
-    copies = placed.where("doc_id > earliest").select(
-        "doc_id", "first", (F.col("first") + F.size("windows") - 1 + window).alias("last")
+    # Tables of what is shared are written before they are joined: Spark broadcasts them if they are small,
+    # and else can split a passage that very many documents hold.
+    earliest = found.groupBy("stretch").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    earliest = keep(earliest.where("earliest < latest").drop("latest"), "shared-stretches")
+    copy = F.coalesce(F.col("doc_id") > F.col("earliest"), F.lit(False))
+    placed = found.join(earliest, "stretch", "left").select(
+        "doc_id", "first", (F.col("first") + F.size("windows") - 1 + window).alias("last"), F.when(~copy, F.col("windows")).alias("windows")
     )
+    placed = keep(placed, "placed-stretches")
+    copies = placed.where("windows is null").select("doc_id", "first", "last")
     # Any document that holds a window first also holds the stretch around it first, so later copies can be left out.
-    single = placed.where("doc_id = earliest").select("doc_id", "first", F.posexplode("windows").alias("place", "window"))
+    single = placed.where("windows is not null").select("doc_id", "first", F.posexplode("windows").alias("place", "window"))
     origin = single.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    origin = keep(origin.drop("high"), "shared-windows")
     rest = (
         single.join(origin, "window")
         .where("doc_id > low")
@@ -120,10 +126,10 @@ def drop_repeated_passages(documents: DataFrame, window: int = 50, log_words: in
     and ``n_removed``. A null text becomes an empty one; other columns stay.
     """
     rest = documents.drop("passages", "n_words", "n_removed")
-    passages = repeated_passages(documents, window, log_words).groupBy(F.col("doc_id").alias("passages_doc_id")).agg(
+    passages = repeated_passages(documents, window, log_words).groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "last")).alias("passages")
     )
-    joined = rest.join(passages, rest["doc_id"] == passages["passages_doc_id"], "left").drop("passages_doc_id")
+    joined = rest.join(passages, rest["doc_id"] == passages["doc_id"], "left").drop(passages["doc_id"])
     names = rest.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
