@@ -9,8 +9,9 @@ A record is
     1 byte    line feed
 
 A null doc_id is stored as the lowest 64-bit integer. Files and the records in
-them follow ascending doc_id. The index is a Parquet table beside them, so
-records can be read in any order without walking the files.
+them follow ascending doc_id. A file holds a bounded number of bytes, whatever the
+number of tasks. The index is a Parquet table beside them, so records can be read
+in any order: only the files that hold them are opened.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ from ledgerflow.llm.spans import slices
 NO_ID = -(1 << 63)
 _HEAD = "<QI"
 _PAYLOAD = "<qB"
+# Number of the writing task and of the file within it; text order would put 100000 before 99999.
+PLACE = r"part-(\d+)-.*-c(\d+)"
+FILE_BYTES = 16_000_000
+_RECORDS = "doc_id long, ids array<int>"
 _INDEX = "file string, offset long, size long, doc_id long, n_tokens long, ids_crc32 long, before long"
 
 
@@ -55,22 +60,25 @@ def _encoder(tokenizer_json: bytes) -> PieceEncoder:
     return PieceEncoder(encode, kind)
 
 
-def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
+def write_token_files(
+    documents: DataFrame, path: str, tokenizer_path: str, end_id: int, file_bytes: int = FILE_BYTES
+) -> None:
     """Encode every whole ``text`` with a byte-level tokenizer, add ``end_id``, and write the records under ``path``.
 
     Strings of special tokens in a text are ordinary text. A null or empty text
     holds the end id alone; repeated ids keep one record each. ``path`` must
-    not exist yet.
+    not exist yet. A file ends with the record that takes it to ``file_bytes``.
     """
     tokenizer_json = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
 
     def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json.value)
         end, width = np.array([end_id], encoder.kind).tobytes(), np.dtype(encoder.kind).itemsize
+        records, size_so_far = [], 0
         for batch in batches:
             for part in slices(batch, "text", ENCODED_BYTES):
                 ids, first = encoder([text or "" for text in part.column("text").to_pylist()])
-                data, records = ids.tobytes(), []
+                data = ids.tobytes()
                 cuts = (first * width).tolist()
                 for doc, a, b in zip(part.column("doc_id").to_pylist(), cuts, cuts[1:], strict=False):
                     payload = struct.pack(_PAYLOAD, NO_ID if doc is None else doc, width) + data[a:b] + end
@@ -78,10 +86,21 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
                     records.append(
                         b"".join((size, struct.pack("<I", masked_crc(size)), payload, struct.pack("<I", masked_crc(payload))))
                     )
-                yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], names=["record"])
+                    size_so_far += len(records[-1])
+                    if size_so_far >= file_bytes:
+                        yield _file(records)
+                        records, size_so_far = [], 0
+        if records:
+            yield _file(records)
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(frame, "record binary").select(F.col("record").cast("string")).write.text(path)
+    # One row holds the records of one file; the writer adds the last line feed.
+    rows = ordered.mapInArrow(frame, "records binary").select(F.col("records").cast("string"))
+    rows.write.option("maxRecordsPerFile", 1).text(path)
+
+
+def _file(records: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([b"\n".join(records)], pa.binary())], names=["records"])
 
 
 def _walk(content: memoryview) -> Iterator[tuple[int, int, int, np.ndarray]]:
@@ -121,8 +140,9 @@ def index_token_files(spark: SparkSession, path: str, index_path: str) -> DataFr
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     files.where("length > 0").select("path", "content").mapInArrow(walk, _INDEX).write.parquet(f"{index_path}/records")
     records = spark.read.schema(_INDEX).parquet(f"{index_path}/records")
-    # One row per file: a few thousand at most, whatever the files hold.
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # One small row per file from here on.
+    place = (F.regexp_extract("file", PLACE, i).cast("long") for i in (1, 2))
+    earlier = Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
     files_before = records.groupBy("file").agg(F.sum("n_tokens").alias("ids")).select(
         "file", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("files_before")
     )
@@ -135,8 +155,16 @@ _NAMES = [column.split()[0] for column in _INDEX.split(", ")]
 _TYPES = [pa.string() if column.endswith("string") else pa.int64() for column in _INDEX.split(", ")]
 
 
-def read_records(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
-    """Token ids of the index rows in ``wanted``, such as one shuffled share of the index."""
+def read_records(spark: SparkSession, wanted: DataFrame) -> DataFrame:
+    """Token ids of the index rows in ``wanted``, such as one shuffled share of the index.
+
+    Only the files that these rows name are read; their names pass through the
+    calling process.
+    """
+    places = wanted.groupBy("file").agg(F.collect_list(F.struct("offset", "size")).alias("places"))
+    names = [row["file"] for row in places.select("file").collect()]
+    if not names:
+        return spark.createDataFrame([], _RECORDS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,10 +175,5 @@ def read_records(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame
                 ids = pa.array([ids.astype(np.int32) for *_, ids in found], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([docs, ids], names=["doc_id", "ids"])
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    places = wanted.groupBy("file").agg(F.collect_list(F.struct("offset", "size")).alias("places"))
-    return (
-        files.join(places, files["path"] == places["file"])
-        .select("content", "places")
-        .mapInArrow(cut, "doc_id long, ids array<int>")
-    )
+    files = spark.read.format("binaryFile").load(names)
+    return files.join(places, files["path"] == places["file"]).select("content", "places").mapInArrow(cut, _RECORDS)
