@@ -4,6 +4,9 @@ Three patterns find assignments, access keys and long hexadecimal strings. An
 entropy scan adds strings that look random: it slides a window over each
 candidate and keeps the count of every character of its class, so each step
 changes two counts. Candidates on the allow list are not reported.
+
+A text is cut into segments where no secret can lie across the cut, so the time
+for a text grows with its length, however many secrets it holds.
 """
 
 from __future__ import annotations
@@ -34,6 +37,9 @@ ALLOWED = (
     r"(?i)example|sample|placeholder|your[-_]",
     r"^[0-9+/_=-]+$",
 )
+# A segment ends after a character that no pattern matches, or a space that stands alone and next to neither : nor =.
+_CUT = r"""(?:[^A-Za-z0-9+/_.=:"'\x20-]|(?<![:=\x20])\x20(?![\x20:=]))"""
+_SEGMENT = rf"(?s).{{2000}}.*?{_CUT}|.+"
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -131,19 +137,36 @@ def scan_secrets(
     that look random, match nothing in ``allowed`` and touch no other span. A
     null text has none. A column named ``secrets`` is replaced.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    base = F.concat(*(_found(text, i, *pattern[1:]) for i, pattern in enumerate(PATTERNS)))
-    candidates = _found(text, len(PATTERNS), _CANDIDATE % window, 2, window)
-
-    def suspicious(span: Column, known: Column) -> Column:
-        value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        harmless = F.lit(False)
-        for pattern in allowed:
-            harmless = harmless | value.rlike(pattern)
-        apart = ~F.exists(known, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-        return apart & ~harmless & let(value, lambda own: _looks_random(own, window, classes))
-
-    spans = let(base, lambda known: F.sort_array(F.concat(known, F.filter(candidates, lambda span: suspicious(span, known)))))
+
+    def spans_in(text: Column) -> Column:
+        base = F.concat(*(_found(text, i, *pattern[1:]) for i, pattern in enumerate(PATTERNS)))
+        candidates = _found(text, len(PATTERNS), _CANDIDATE % window, 2, window)
+
+        def suspicious(span: Column, known: Column) -> Column:
+            value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+            harmless = F.lit(False)
+            for pattern in allowed:
+                harmless = harmless | value.rlike(pattern)
+            apart = ~F.exists(known, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+            return apart & ~harmless & let(value, lambda own: _looks_random(own, window, classes))
+
+        return let(base, lambda known: F.sort_array(F.concat(known, F.filter(candidates, lambda span: suspicious(span, known)))))
+
+    def moved(span: Column, by: Column) -> Column:
+        return F.struct((span["start"] + by).alias("start"), span["kind"].alias("kind"), (span["end"] + by).alias("end"))
+
+    segments = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_SEGMENT), F.lit(0))
+    begins = F.aggregate(
+        segments,
+        F.array(F.lit(0)),
+        lambda done, segment: F.concat(done, F.array(F.element_at(done, -1) + F.char_length(segment))),
+    )
+    spans = let(
+        begins,
+        lambda begins: F.flatten(
+            F.transform(segments, lambda segment, i: F.transform(spans_in(segment), lambda span: moved(span, F.get(begins, i))))
+        ),
+    )
     named = F.transform(
         spans,
         lambda span: F.struct(
