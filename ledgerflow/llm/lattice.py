@@ -10,12 +10,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ledgerflow.llm.spans import Rolling
-
-_BASE = 0xA0761D6478BD642F
+_BASE = np.uint64(0xA0761D6478BD642F)
 WORD_START = "▁"
 
 
+def _points(words: list[str]) -> np.ndarray:
+    """Code points of words of one length, counted from 1: a row for each word."""
+    flat = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    return flat.reshape(len(words), -1).astype(np.uint64) + np.uint64(1)
+
+
 @dataclass
 class Vocabulary:
     """Piece hashes in ascending order, their log probabilities, and the log probability of one raw byte.
@@ -31,12 +35,14 @@ class Vocabulary:
     @classmethod
     def from_pieces(cls, pieces: list[str], scores: np.ndarray) -> Vocabulary:
         """``scores`` has one log weight per piece and one more for raw bytes; they are made to sum to 1."""
-        points = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
-        ends = np.cumsum([len(piece) for piece in pieces])
-        keys = Rolling(points + np.uint64(1), _BASE).hashes(np.concatenate(([0], ends[:-1])), ends)
+        lengths, keys = np.array([len(piece) for piece in pieces]), np.zeros(len(pieces), np.uint64)
+        for length in np.unique(lengths):
+            at = np.flatnonzero(lengths == length)
+            for column in _points([pieces[i] for i in at]).T:
+                keys[at] = keys[at] * _BASE + column
         order = np.argsort(keys)
         scores = np.append(np.asarray(scores[:-1])[order], scores[-1])
-        return cls(keys[order], scores - np.logaddexp.reduce(scores), max(map(len, pieces)))
+        return cls(keys[order], scores - np.logaddexp.reduce(scores), int(lengths.max()))
 
     def read(self, words: list[str], weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of each word; with ``weights``, also how often each piece is expected."""
@@ -50,15 +56,18 @@ class Vocabulary:
 
     def _read(self, words: list[str], weights: np.ndarray | None, expected: np.ndarray) -> np.ndarray:
         count, size = len(words), len(words[0]) + 1
-        points = np.frombuffer("".join(WORD_START + word for word in words).encode("utf-32-le"), np.uint32)
-        rolling, base = Rolling(points + np.uint64(1), _BASE), np.arange(count) * size
-        width = np.digitize(points, (0x80, 0x800, 0x10000)).reshape(count, size) + 1
+        points = _points([WORD_START + word for word in words])
+        width = np.digitize(points, (0x81, 0x801, 0x10001)) + 1
+        columns, hashes = np.ascontiguousarray(points.T), np.zeros((size, count), np.uint64)
         ahead = np.full((size + 1, count), -np.inf)
         ahead[0] = 0
         steps = []
         for end in range(1, size + 1):
-            for start in range(max(0, end - self.longest), end):
-                keys = rolling.hashes(base + start, base + end)
+            first = max(0, end - self.longest)
+            # Row ``start`` holds the hashes of the characters from there on; each step adds one character to all.
+            hashes[first:end] = hashes[first:end] * _BASE + columns[end - 1]
+            for start in range(first, end):
+                keys = hashes[start]
                 place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
                 known = self.keys[place] == keys
                 score = np.where(known, self.scores[place], -np.inf)
