@@ -18,11 +18,12 @@ import sys
 import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 
-from ledgerflow.llm.spans import Rolling
+from ledgerflow.llm.spans import mix
 
 # Symbols: letter, digit, other, apostrophe opening a contraction of one or of
 # two letters, white space before white space or the end, space before text,
@@ -37,7 +38,9 @@ STATES = 8
 _WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _BLOCK = 64
 ENCODED_BYTES = 1_000_000
-POINT_BASE = 0xC2B2AE3D27D4EB4F
+_POINT_BASE = 0xC2B2AE3D27D4EB4F
+# Sums modulo 2**64 can be made to collide only by pieces several times as long.
+_LONG = 256
 
 
 @lru_cache(maxsize=1)
@@ -129,6 +132,26 @@ def piece_starts(points: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[before, symbols])
 
 
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd base and of its inverse modulo 2**64."""
+    both = (np.full(size, base, np.uint64) for base in (_POINT_BASE, pow(_POINT_BASE, -1, 1 << 64)))
+    up, down = (np.multiply.accumulate(np.append(np.uint64(1), powers[1:])) for powers in both)
+    return up, down
+
+
+def piece_keys(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of pieces: from one running sum for nearly all, by a digest for each long one."""
+    up, down = _powers(1 << max(17, int(len(points)).bit_length()))
+    sums = np.zeros(len(points) + 1, np.uint64)
+    np.cumsum((points + np.uint64(1)) * up[: len(points)], out=sums[1:])
+    keys = mix((sums[end] - sums[start]) * down[start])
+    for at in np.flatnonzero(end - start > _LONG).tolist():
+        digest = blake2b(points[start[at] : end[at]].tobytes(), digest_size=8).digest()
+        keys[at] = int.from_bytes(digest, "little")
+    return keys
+
+
 class PieceEncoder:
     """Encodes texts piece by piece; each distinct piece is encoded once and kept.
 
@@ -151,7 +174,7 @@ class PieceEncoder:
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         starts = piece_starts(points, bounds[:-1][np.diff(bounds) > 0])
         ends = np.append(starts[1:], len(points))
-        keys = Rolling(points + np.uint64(1), POINT_BASE).hashes(starts, ends)
+        keys = piece_keys(points, starts, ends)
         same, distinct = pd.factorize(keys)
         sample = np.empty(len(distinct), np.int64)
         sample[same[::-1]] = np.arange(len(keys))[::-1]

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.pieces import ENCODED_BYTES, POINT_BASE, piece_starts
-from ledgerflow.llm.spans import Rolling, Words, byte_fold, cut_strings, slices
+from ledgerflow.llm.pieces import ENCODED_BYTES, piece_keys, piece_starts
+from ledgerflow.llm.spans import Words, byte_fold, cut_strings, slices
 from ledgerflow.llm.tables import keep
 
 _FOLD = byte_fold(lower=False)
@@ -43,7 +43,7 @@ class Pieces:
         points = np.frombuffer(self.joined.encode("utf-32-le"), np.uint32)
         self.start = piece_starts(points, bounds[:-1][np.diff(bounds) > 0])
         self.end = np.append(self.start[1:], len(points)) if len(points) else self.start
-        self.hash = Rolling(points + np.uint64(1), POINT_BASE).hashes(self.start, self.end)
+        self.hash = piece_keys(points, self.start, self.end)
         self.first = np.searchsorted(self.start, bounds)
 
     def strings(self, at: np.ndarray) -> list[str]:
