@@ -22,7 +22,7 @@ from ledgerflow.operators.relational import (
     lookup,
     replace_values as recode_values,
 )
-from ledgerflow.plans import activity, books, cleaning, counterparties, etl, forecast, loan_history, model, quality, reports, segments
+from ledgerflow.plans import activity, books, cleaning, counterparties, etl, forecast, loan_history, model, quality, reports, segments, unusual
 from ledgerflow.session import scratch_folder
 from ledgerflow.sources.readers import as_uri, load_tables, read_arrivals, read_csv, read_table
 from ledgerflow.sources.sinks import write_csv, write_parquet
@@ -349,6 +349,11 @@ def recurring_payments(spark: SparkSession, root: str) -> DataFrame:
     return counterparties.recurring_payments(*_open(spark, root, "postings", "accounts"))
 
 
+def unusual_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Postings far larger than the account's own in the 90 days before."""
+    return unusual.unusual_postings(*_open(spark, root, "postings", "accounts"))
+
+
 def counterparties_any_period(spark: SparkSession, root: str) -> DataFrame:
     """Store one summary of the counterparties per month, then answer every span of months from these."""
     path = scratch_folder(spark, "monthly-counterparties")

@@ -7,7 +7,7 @@ import math
 import pytest
 
 from ledgerflow.catalog import POSTINGS
-from ledgerflow.plans import activity, cleaning, counterparties, loan_history, quality, reports, runs
+from ledgerflow.plans import activity, cleaning, counterparties, loan_history, quality, reports, runs, unusual
 from ledgerflow.session import scratch_folder
 from ledgerflow.sources.readers import read_csv, read_table
 from ledgerflow.sources.sinks import write_csv_verbatim
@@ -72,6 +72,7 @@ CASES = {
     runs.entry_loan_status: loan_history.ENTRY_LOAN_STATUS_SQL,
     runs.arrears_survival: loan_history.ARREARS_SURVIVAL_SQL,
     runs.recurring_payments: counterparties.RECURRING_PAYMENTS_SQL,
+    runs.unusual_postings: unusual.UNUSUAL_POSTINGS_SQL,
 }
 
 SCALES = ["sf0.01", "odd"]
