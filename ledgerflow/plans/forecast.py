@@ -94,18 +94,17 @@ def _features(day: Column) -> dict[str, Column]:
         "lately": F.exp(-F.months_between(day, F.array_max(late)["day"]) / 6),
         "balance": last["last"] / due,
         "least_balance": least / due,
-        "overdrawn": (least < 0).cast("int"),
+        # An account is known from the loan's terms, so it tells nothing before their day.
+        "overdrawn": (terms.isNotNull() & (least < 0)).cast("int"),
     }
 
 
 def _snapshot(history: DataFrame, day: Column) -> DataFrame:
     """Loans running on ``day``, their features, and whether they fell into arrears in the year after."""
     fell = F.exists("changes", lambda x: x["status"].isin(*ARREARS) & (x["day"] > day) & (x["day"] <= F.add_months(day, 12)))
-    # Extreme values, such as those of miskeyed instalments, are cut off; unknown ones count as 0.
-    bounded = {
-        name: F.coalesce(F.greatest(F.least(F.nanvl(value.cast("double"), F.lit(0.0)), F.lit(_LIMIT)), F.lit(-_LIMIT)), F.lit(0.0))
-        for name, value in _features(day).items()
-    }
+    # Unknown values count as 0, before least() passes over nulls; extreme ones, such as those of miskeyed instalments, are cut off.
+    known = {name: F.coalesce(F.nanvl(value.cast("double"), F.lit(0.0)), F.lit(0.0)) for name, value in _features(day).items()}
+    bounded = {name: F.greatest(F.least(value, F.lit(_LIMIT)), F.lit(-_LIMIT)) for name, value in known.items()}
     running = history.where(latest_change(F.col("changes"), day)["status"] == "C")
     return running.select("loan_id", fell.cast("double").alias("fell"), *(value.alias(name) for name, value in bounded.items()))
 

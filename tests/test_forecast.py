@@ -60,3 +60,15 @@ def test_without_earlier_outcomes_all_scores_are_equal(forecast):
     loans = [(loan, 1, "1997-06-01", 100.0, 12, 10.0, "C") for loan in (1, 2, 2)]
     statuses = [(1, "1997-06-01", "c "), (2, "970601", "C"), (2, "1998-12-31", "d"), (3, "1997-06-01", "C")]
     assert sorted(map(tuple, forecast(loans, statuses, []).collect())) == [(1, 0.0, False), (2, 0.0, True)]
+
+
+def test_terms_of_a_later_day_change_no_score(forecast):
+    loans, statuses, ledger = tables(300)
+    # Loans short of money are overdrawn, so that balances matter; account 300 was overdrawn before the cut-off.
+    ledger = [(*row[:5], -5.0 if row[4] < 100 else row[5], *row[6:]) for row in ledger]
+    ledger.append((len(ledger), 300, "1997-11-10", "VYDAJ", 10.0, -900.0, None, None))
+    for loan, account in ((300, 300), (301, 1)):
+        loans.append((loan, account, "1998-02-01", 6000.0, 60, 100.0, "C"))
+        statuses.append((loan, "1997-06-01", "C"))
+    scores = {row["loan_id"]: row["score"] for row in forecast(loans, statuses, ledger).collect()}
+    assert scores[300] == scores[301]
