@@ -21,13 +21,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
 from ledgerflow.llm.sketches import LOG_WORDS, seen_filters
 from ledgerflow.llm.spans import Words, byte_fold, lists, mix, signed, slices
-from ledgerflow.llm.tables import keep
+from ledgerflow.llm.tables import keep, short_lived
 
 _FOLD = byte_fold()
 # So many bits that blocks with a single one set hardly agree by chance; they are never stored.
@@ -238,55 +238,77 @@ def near_duplicate_groups(
     alone. Rows with a null doc_id stay, in a group of their own.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    sketched = _sketched(documents, shingle_words, percent, log_words)
-    equal = sketched.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("doc"))
-    equal = keep(equal, "equal-sets")
-    sketches = sketched.where("size(blocks) > 0").select(F.col("doc_id").alias("doc"), "n_shingles", "bits")
+    with short_lived(documents.sparkSession):
+        sketched = _sketched(documents, shingle_words, percent, log_words)
+        groups = _grouped(sketched, documents, shingle_words, percent, log_words)
+        found = sketched.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left").select(
+            "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id")).alias("component_id")
+        )
+        return keep(found, "near-duplicates", lasting=True)
+
+
+def _shared_blocks(sketched: DataFrame, equal: DataFrame) -> DataFrame:
+    """``doc`` and ``block`` for each block that two or more documents have.
+
+    A crowded filter lets most blocks through, so only those found to be shared are written.
+    """
     # Of equal sets, only the first document's blocks are used.
     blocks = (
         sketched.where("size(blocks) > 0")
-        .select(F.col("doc_id").alias("doc"), F.array_distinct("blocks").alias("blocks"))
+        .select(F.col("doc_id").alias("doc"), "blocks")
         .join(equal.select("doc"), "doc", "left_semi")
         .select("doc", F.explode("blocks").alias("block"))
     )
-    blocks = keep(blocks.distinct(), "blocks")
-    shared = blocks.groupBy("block").count().where("count > 1").select("block")
-    blocks = keep(blocks.join(shared, "block"), "shared-blocks")
+    shared = blocks.groupBy("block").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+    shared = keep(shared.select("block"), "shared")
+    return keep(blocks.join(shared, "block").distinct(), "shared-blocks")
+
+
+def _grouped(sketched: DataFrame, documents: DataFrame, size: int, percent: int, log_words: int) -> DataFrame:
+    """``digest`` of each set and the ``group`` it belongs to."""
+    equal = sketched.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("doc"))
+    equal = keep(equal, "equal-sets")
+    sketches = sketched.where("size(blocks) > 0").select(F.col("doc_id").alias("doc"), "n_shingles", "bits")
+    blocks = _shared_blocks(sketched, equal)
     groups = equal.select("doc", F.col("doc").alias("group"))
     for choice in (F.col("doc"), F.xxhash64("doc", "block"), None):
-        placed = keep(blocks.join(groups, "doc"), "placed-blocks")
-        apart = placed.groupBy("block").agg(
-            F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("count"),
-            *([] if choice is None else [F.min_by(F.struct("doc", "group"), choice).alias("star")]),
-        ).where("low < high").drop("low", "high")
-        if choice is None:
-            members = keep(placed.join(apart, "block"), "members-apart")
-            left, right = (
-                members.where(F.col("count") <= _CROWD).select(
-                    "block", F.col("doc").alias(x), F.col("group").alias(f"{x}_group")
-                )
-                for x in "ab"
+        with short_lived(documents.sparkSession):
+            pairs = _pairs(blocks, groups, sketches, choice, percent)
+            links = keep(_similar(pairs, sketches, documents, size, percent, log_words), "similar-pairs")
+            if links.isEmpty():
+                continue
+            joined = components(links)
+            groups = keep(
+                groups.join(joined, groups["group"] == joined["node"], "left").select(
+                    "doc", F.coalesce("component", "group").alias("group")
+                ),
+                "groups",
+                lasting=True,
             )
-            columns = ["a", "a_group", "b", "b_group"]
-            crowded = _pairs_in_crowds(members.where(F.col("count") > _CROWD), sketches, percent)
-            pairs = left.join(right, "block").where("a < b and a_group <> b_group").select(columns).union(crowded)
-        else:
-            pairs = placed.join(apart, "block").select(
-                F.col("star.doc").alias("a"), F.col("star.group").alias("a_group"),
-                F.col("doc").alias("b"), F.col("group").alias("b_group"),
+    return equal.join(groups, "doc").select("digest", "group")
+
+
+def _pairs(blocks: DataFrame, groups: DataFrame, sketches: DataFrame, choice: Column | None, percent: int) -> DataFrame:
+    """Documents of different groups to compare: each with the one of its block that ``choice`` puts first, or with all."""
+    placed = keep(blocks.join(groups, "doc"), "placed-blocks")
+    apart = placed.groupBy("block").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("count"),
+        *([] if choice is None else [F.min_by(F.struct("doc", "group"), choice).alias("star")]),
+    ).where("low < high").drop("low", "high")
+    if choice is None:
+        members = keep(placed.join(apart, "block"), "members-apart")
+        left, right = (
+            members.where(F.col("count") <= _CROWD).select(
+                "block", F.col("doc").alias(x), F.col("group").alias(f"{x}_group")
             )
-        pairs = keep(pairs.where("a_group <> b_group").distinct(), "pairs")
-        links = keep(_similar(pairs, sketches, documents, shingle_words, percent, log_words), "similar-pairs")
-        if links.isEmpty():
-            continue
-        joined = components(links)
-        groups = keep(
-            groups.join(joined, groups["group"] == joined["node"], "left").select(
-                "doc", F.coalesce("component", "group").alias("group")
-            ),
-            "groups",
+            for x in "ab"
         )
-    members = equal.join(groups, "doc").select("digest", "group")
-    return sketched.join(members, "digest", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id")).alias("component_id")
-    )
+        columns = ["a", "a_group", "b", "b_group"]
+        crowded = _pairs_in_crowds(members.where(F.col("count") > _CROWD), sketches, percent)
+        pairs = left.join(right, "block").where("a < b and a_group <> b_group").select(columns).union(crowded)
+    else:
+        pairs = placed.join(apart, "block").select(
+            F.col("star.doc").alias("a"), F.col("star.group").alias("a_group"),
+            F.col("doc").alias("b"), F.col("group").alias("b_group"),
+        )
+    return keep(pairs.where("a_group <> b_group").distinct(), "pairs")

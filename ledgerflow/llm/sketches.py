@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from ledgerflow.llm.tables import keep
+
 LOG_WORDS = 22
 _SEGMENT = 14
 _SCHEMA = "segment int, at binary, once binary, twice binary"
@@ -105,7 +107,7 @@ def seen_filters(
     names, nothing = ("once", "twice"), np.zeros(0, np.uint64)
     filters = SeenFilters(*(np.zeros(1 << log_words, np.uint64) if name in needed else nothing for name in names))
     parts = rows.mapInArrow(fill, _SCHEMA).repartition("segment").mapInArrow(join, _SCHEMA)
-    for row in parts.collect():
+    for row in keep(parts, "filters").collect():
         for name in needed:
             words = np.frombuffer(zlib.decompress(row[name]), np.uint64)
             getattr(filters, name)[row["segment"] << segment : (row["segment"] + 1) << segment] = words
