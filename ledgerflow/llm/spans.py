@@ -9,7 +9,7 @@ span from two look-ups. No Python code runs per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -116,11 +116,16 @@ class Words(Texts):
         """The row of each word."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    @cached_property
+    def rolling(self) -> Rolling:
+        """Hashes of any run of words, from its first word to the one after its last."""
+        return Rolling(self.hash, _GRAM_BASE)
+
     def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every run of ``size`` words that lies within one row."""
         left = np.repeat(self.first[1:], self.counts) - np.arange(len(self.hash))
         at = np.flatnonzero(left >= size)
-        return at, Rolling(self.hash, _GRAM_BASE).hashes(at, at + size)
+        return at, self.rolling.hashes(at, at + size)
 
 
 def line_keys(texts: Texts, fold: np.ndarray) -> tuple[np.ndarray, ...]:

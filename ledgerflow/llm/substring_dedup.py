@@ -1,14 +1,14 @@
 """Removal of passages that an earlier document already holds.
 
-Every document is cut into blocks of half a window, side by side; these are the
-reference index. Any shared passage of a window's length holds one whole block
-of the document it came from, so a probe with every rolling window of a block's
-length finds it. Around each hit, all windows that hold the block are compared;
-neighbouring repeated windows unite to the longest repeated passage.
-
-The index and the hits are held in Bloom filters of fixed size. What they let
-through is compared exactly: first in stretches of several windows, which settles
-whole copies at once, then window by window for the first copy of each stretch.
+Every window is known by one mark: the smallest hash among the short runs of words
+within it. Equal windows have equal marks, wherever they stand, and neighbouring
+windows mostly share theirs, so a document is cut into a few stretches of windows with one
+mark each. A window can only be repeated if another document has its mark too.
+
+Whole stretches are compared first, which settles copies at once; then single windows,
+but only where documents share a mark and not the stretch. A filter of fixed size
+leaves out marks seen in one document alone. When it is too full to do so, the
+table of stretches is still far smaller than the texts.
 """
 
 from __future__ import annotations
@@ -20,27 +20,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.sketches import LOG_WORDS, SeenFilters, seen_filters
+from ledgerflow.llm.sketches import LOG_WORDS, seen_filters
 from ledgerflow.llm.spans import Words, byte_fold, lists, mix, signed, slices
-from ledgerflow.llm.tables import keep
+from ledgerflow.llm.tables import keep, short_lived
 
 _FOLD = byte_fold(lower=False)
-_STRETCH = 16
 
 
-def _once_a_row(words: Words, at: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The keys, each one once for each row."""
-    rows = words.row[at].astype(np.uint64)
-    return keys[np.unique(mix(keys ^ mix(rows + np.uint64(1))), return_index=True)[1]]
-
-
-def _probe(words: Words, block: int, index: SeenFilters) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Every rolling block: first word, key, whether it is a reference block, whether another document may have it as one."""
-    at, keys = words.grams(block)
-    own = (at - words.first[words.row[at]]) % block == 0
-    hit = index.has(keys)
-    hit[own] = index.has(keys[own], twice=True)
-    return at, keys, own, hit
+def _stretches(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with one mark: first word, number of windows and the mark."""
+    size = (window + 1) // 2
+    at, least = words.grams(size)
+    start = np.flatnonzero(np.repeat(words.first[1:], words.counts) - np.arange(len(words.hash)) >= window)
+    if not len(start):
+        return start, start, least[:0]
+    # Smallest of ever more neighbours, up to all that lie in a window.
+    width, wanted = 1, window - size + 1
+    while width < wanted:
+        step = min(width, wanted - width)
+        least = np.append(np.minimum(least[:-step], least[step:]), least[-step:])
+        width += step
+    marks, row = least[np.searchsorted(at, start)], words.row[start]
+    first = np.flatnonzero(np.append(True, (marks[1:] != marks[:-1]) | (row[1:] != row[:-1])))
+    return start[first], np.diff(np.append(first, len(start))), marks[first]
 
 
 def repeated_passages(documents: DataFrame, window: int = 50, log_words: int = LOG_WORDS) -> DataFrame:
@@ -50,75 +52,83 @@ def repeated_passages(documents: DataFrame, window: int = 50, log_words: int = L
     stand in a document with a smaller doc_id. Words lie between white space.
     Rows with a null doc_id neither lose words nor count as earlier.
     """
-    block = (window + 1) // 2
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
 
-    def reference(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    def marks(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for part in slices(batch, "text"):
             words = Words(part.column("text"), _FOLD)
-            at, keys = words.grams(block)
-            own = (at - words.first[words.row[at]]) % block == 0
-            yield _once_a_row(words, at[own], keys[own])
-
-    index = seen_filters(texts, reference, log_words)
-
-    def hits(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for part in slices(batch, "text"):
-            _, keys, own, hit = _probe(Words(part.column("text"), _FOLD), block, index.value)
-            yield keys[hit & ~own]
+            first, _, mark = _stretches(words, window)
+            # Each mark counts once for each row.
+            yield mark[np.unique(mix(mark ^ mix(words.row[first].astype(np.uint64) + np.uint64(1))), return_index=True)[1]]
 
-    probed = seen_filters(texts, hits, log_words, ("once",))
+    seen = seen_filters(texts, marks, log_words, ("twice",))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = Words(part.column("text"), _FOLD)
-                at, keys, own, hit = _probe(words, block, index.value)
-                hit[own] |= probed.value.has(keys[own])
-                anchors = np.zeros(len(words.hash) + 1, np.int64)
-                anchors[at[hit] + 1] = 1
-                anchors = np.cumsum(anchors)
-                start, whole = words.grams(window)
-                near = anchors[start + window - block + 1] > anchors[start]
-                start, whole = start[near], whole[near]
-                if not len(start):
-                    continue
-                follows = np.append(False, (np.diff(start) == 1) & (np.diff(words.row[start]) == 0))
-                follows[1:] &= whole[:-1] % np.uint64(_STRETCH) != 0
-                first = np.flatnonzero(~follows)
-                sizes = np.diff(np.append(first, len(start)))
-                key = mix(np.add.reduceat(whole * (np.uint64(2) * (np.arange(len(whole)) - np.repeat(first, sizes)).astype(np.uint64) + np.uint64(1)), first))
-                row = words.row[start[first]]
+                first, count, mark = _stretches(words, window)
+                again = seen.value.has(mark, twice=True)
+                first, count, mark = first[again], count[again], mark[again]
+                row = words.row[first]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(row)), pa.array(start[first] - words.first[row]), signed(key), lists(signed(whole), sizes)],
-                    names=["doc_id", "first", "stretch", "windows"],
+                    [
+                        part.column("doc_id").take(pa.array(row)),
+                        pa.array((first - words.first[row]).astype(np.int32)),
+                        pa.array(count.astype(np.int32)),
+                        signed(mark),
+                        signed(words.rolling.hashes(first, first + count + window - 1)),
+                    ],
+                    names=["doc_id", "first", "count", "mark", "stretch"],
                 )
 
-    schema = "doc_id long, first long, stretch long, windows array<long>"
-    found = keep(texts.mapInArrow(stretches, schema), "stretches")
+    found = keep(texts.mapInArrow(stretches, "doc_id long, first int, count int, mark long, stretch long"), "stretches")
     # Tables of what is shared are written before they are joined: Spark broadcasts them if they are small,
     # and else can split a passage that very many documents hold.
     earliest = found.groupBy("stretch").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
     earliest = keep(earliest.where("earliest < latest").drop("latest"), "shared-stretches")
     copy = F.coalesce(F.col("doc_id") > F.col("earliest"), F.lit(False))
-    placed = found.join(earliest, "stretch", "left").select(
-        "doc_id", "first", (F.col("first") + F.size("windows") - 1 + window).alias("last"), F.when(~copy, F.col("windows")).alias("windows")
-    )
+    placed = found.join(earliest, "stretch", "left").select("doc_id", "first", "count", "mark", copy.alias("copy"))
     placed = keep(placed, "placed-stretches")
-    copies = placed.where("windows is null").select("doc_id", "first", "last")
+    copies = placed.where("copy").select(
+        F.col("doc_id"), F.col("first").cast("long"), (F.col("first") + F.col("count") - 1 + window).cast("long").alias("last")
+    )
     # Any document that holds a window first also holds the stretch around it first, so later copies can be left out.
-    single = placed.where("windows is not null").select("doc_id", "first", F.posexplode("windows").alias("place", "window"))
+    single = _windows(texts, placed.where("not copy"), window)
     origin = single.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     origin = keep(origin.drop("high"), "shared-windows")
-    rest = (
-        single.join(origin, "window")
-        .where("doc_id > low")
-        .select("doc_id", (F.col("first") + F.col("place")).alias("first"))
-        .withColumn("last", F.col("first") + window)
-    )
+    rest = single.join(origin, "window").where("doc_id > low").select("doc_id", "first", (F.col("first") + window).alias("last"))
     return copies.union(rest)
 
 
+def _windows(texts: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
+    """``doc_id``, ``first`` word and hash of each ``window`` in stretches whose mark several documents have."""
+    shared = stretches.groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    shared = keep(shared.select("mark"), "shared-marks")
+    wanted = stretches.join(shared, "mark").groupBy("doc_id").agg(F.collect_set(F.struct("first", "count")).alias("wanted"))
+    wanted = keep(wanted, "wanted-stretches")
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = Words(part.column("text"), _FOLD)
+                spans, sizes = part.column("wanted").flatten(), part.column("wanted").value_lengths().to_numpy()
+                row, first, count = np.repeat(np.arange(len(sizes)), sizes), *(spans.field(i).to_numpy() for i in (0, 1))
+                # Rows that share a doc_id can differ in length.
+                count = np.clip(words.counts[row] - window + 1 - first, 0, count)
+                ends = np.cumsum(count)
+                start = np.repeat(words.first[row] + first - ends + count, count) + np.arange(count.sum())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(row)), pa.array(first), lists(signed(words.rolling.hashes(start, start + window)), count)],
+                    names=["doc_id", "first", "windows"],
+                )
+
+    found = texts.join(wanted, "doc_id").mapInArrow(hashes, "doc_id long, first int, windows array<long>")
+    return keep(found, "windows").select("doc_id", "first", F.posexplode("windows").alias("place", "window")).select(
+        "doc_id", (F.col("first") + F.col("place")).cast("long").alias("first"), "window"
+    )
+
+
 def drop_repeated_passages(documents: DataFrame, window: int = 50, log_words: int = LOG_WORDS) -> DataFrame:
     """All documents without the words that ``repeated_passages`` names.
 
@@ -126,9 +136,11 @@ def drop_repeated_passages(documents: DataFrame, window: int = 50, log_words: in
     and ``n_removed``. A null text becomes an empty one; other columns stay.
     """
     rest = documents.drop("passages", "n_words", "n_removed")
-    passages = repeated_passages(documents, window, log_words).groupBy("doc_id").agg(
-        F.collect_list(F.struct("first", "last")).alias("passages")
-    )
+    with short_lived(documents.sparkSession):
+        passages = repeated_passages(documents, window, log_words).groupBy("doc_id").agg(
+            F.collect_list(F.struct("first", "last")).alias("passages")
+        )
+        passages = keep(passages, "passages", lasting=True)
     joined = rest.join(passages, rest["doc_id"] == passages["doc_id"], "left").drop(passages["doc_id"])
     names = rest.columns
 

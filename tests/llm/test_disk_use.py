@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from ledgerflow.llm import near_duplicates
+from ledgerflow.llm import near_duplicates, substring_dedup
 from ledgerflow.llm.near_duplicates import near_duplicate_groups
+from ledgerflow.llm.substring_dedup import drop_repeated_passages
 from ledgerflow.llm.tables import keep
 from ledgerflow.session import checkpoint_root
 
@@ -18,7 +19,9 @@ def tables(spark) -> dict[Path, int]:
     return {path: sum(x.stat().st_size for x in path.glob("*.parquet")) for path in root.glob("*")}
 
 
-@pytest.mark.parametrize(("job", "module", "share"), [(near_duplicate_groups, near_duplicates, 2)])
+@pytest.mark.parametrize(
+    ("job", "module", "share"), [(drop_repeated_passages, substring_dedup, 1), (near_duplicate_groups, near_duplicates, 2)]
+)
 def test_tables_stay_small_beside_the_texts_and_are_removed(spark, monkeypatch, job, module, share):
     rng = random.Random(5)
     # Made-up texts without anything in common.
