@@ -39,17 +39,20 @@ def unusual_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     before = Window.partitionBy("account_id").orderBy(F.unix_date("day")).rangeBetween(-USUAL_DAYS, -1)
 
-    def total(value):
-        return F.aggregate("earlier_days", F.lit(0.0), lambda so_far, day: so_far + value(day))
-
     # Squares are summed around the common mean: around 0, near-equal amounts would lose their digits.
-    spread = total(lambda day: day["n"] * (day["variance"] + F.pow(day["mean"] - F.col("usual"), F.lit(2.0))))
+    spread = F.aggregate(
+        "earlier_days",
+        F.lit(0.0),
+        lambda so_far, day: so_far + day["n"] * (day["variance"] + F.pow(day["mean"] - F.col("usual"), F.lit(2.0))),
+    )
     limits = (
         days.withColumn("earlier", F.sum("n").over(before))
         .withColumn("varied", F.min("low").over(before) < F.max("high").over(before))
+        # A sum of its own: within the spread below, it would be added up again for every single day.
+        .withColumn("sizes", F.sum(F.col("n") * F.col("mean")).over(before))
         .withColumn("earlier_days", F.collect_list(F.struct("n", "mean", "variance")).over(before))
         .where((F.col("earlier") >= FEWEST_EARLIER) & F.col("varied"))
-        .withColumn("usual", F.try_divide(total(lambda day: day["n"] * day["mean"]), "earlier"))
+        .withColumn("usual", F.try_divide("sizes", "earlier"))
         .withColumn("deviation", F.sqrt(F.try_divide(spread, F.col("earlier") - 1)))
         .where(F.col("largest") - F.col("usual") > UNUSUAL_SCORE * F.col("deviation"))
         .select("account_id", "day", "earlier", "usual", "deviation")

@@ -67,3 +67,11 @@ def test_the_same_and_later_days_change_nothing(spark, accounts):
 
 def test_no_postings_give_no_findings(spark, accounts):
     assert _found(spark, [], accounts) == {}
+
+
+def test_usual_size_is_not_added_up_again_for_each_day(spark):
+    postings = spark.createDataFrame([], "account_id long, trans_id long, date string, amount double")
+    rows = unusual_postings(postings, spark.createDataFrame([], "account_id long"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # The list of earlier days is folded for the deviation alone: to filter by it, and twice to give it out.
+    assert 0 < plan.count("aggregate(") <= 3
