@@ -124,13 +124,13 @@ def corrected_postings(postings: DataFrame, arrival: str = "arrival") -> DataFra
     A correction re-sends a ``trans_id`` with different values; exact
     repeats re-send the same values. Keeping the row with the greatest
     ``arrival`` per ``trans_id`` replaces every corrected posting by its
-    latest version and removes repeats. One ``max`` over (arrival, row) per
-    id is a partial aggregate, so even an id sent many times is one row per
-    task before the shuffle.
+    latest version and removes repeats. Rows are dealt out by id first: a
+    maximum of whole rows needs them sorted, and so they are sorted once, not
+    before and after the shuffle.
     """
     row = F.struct(*[F.col(c) for c in POSTINGS.column_names])
     versions = F.struct(F.col(arrival).alias("at"), row.alias("row"))
-    latest = postings.groupBy("trans_id").agg(F.max(versions).alias("v"))
+    latest = postings.repartition("trans_id").groupBy("trans_id").agg(F.max(versions).alias("v"))
     return latest.select("v.row.*")
 
 

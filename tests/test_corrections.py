@@ -51,3 +51,8 @@ def test_day_with_a_line_end_is_no_day(spark):
 
     days = spark.createDataFrame([("1995-01-01",), ("1995-01-01\n",)], "date string")
     assert [row[0] for row in days.select(is_iso_day("date")).collect()] == [True, False]
+
+
+def test_whole_rows_are_sorted_once(spark, data_dir):
+    plan = runs.corrected_postings(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
