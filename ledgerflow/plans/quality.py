@@ -109,10 +109,16 @@ def duplicate_accounts(accounts: DataFrame) -> DataFrame:
 def duplicate_postings(postings: DataFrame) -> DataFrame:
     """Full postings rows received two or more times, with their number of copies.
 
-    Grouping compares nulls as equal and NaN as equal to NaN.
+    Grouping compares nulls as equal and NaN as equal to NaN. Rows are first
+    counted by a hash, so tasks hold whole rows only of those that may be repeated.
     """
+    # Adding 0 makes -0 and 0 the same, as grouping does.
+    values = [F.col(c) + F.lit(0.0) if kind == "double" else F.col(c) for c, kind in postings.dtypes]
+    hashed = postings.withColumn("row_hash", F.xxhash64(*values))
+    repeated = hashed.groupBy("row_hash").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
     return (
-        postings.groupBy(*POSTINGS.column_names)
+        hashed.join(repeated, "row_hash", "left_semi")
+        .groupBy(*POSTINGS.column_names)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ledgerflow.catalog import POSTINGS
 from ledgerflow.plans import activity, quality, reports
 
 
@@ -108,3 +109,12 @@ def test_only_postings_equal_in_every_column_are_repeats(spark):
     assert found(repeated.select("trans_id", "balance", "k_symbol", "bank", "copies")) == {
         (1, 5.0, None, "AB", 2), (2, 5.0, " ", "AB", 3),
     }
+
+
+def test_only_postings_that_may_be_repeated_are_grouped_whole(spark):
+    row = (1, 2, "1995-01-01", None, None, 0.0, float("nan"), None, None, None, None)
+    rows = [row, (*row[:5], -0.0, *row[6:]), (3, *row[1:])]
+    repeated = quality.duplicate_postings(spark.createDataFrame(rows, POSTINGS.schema))
+    assert [(x["trans_id"], x["copies"]) for x in repeated.collect()] == [(1, 2)]
+    grouped, read = repeated._jdf.queryExecution().optimizedPlan().toString().split("LeftSemi")
+    assert "Aggregate [trans_id" in grouped and "Aggregate [row_hash" in read
