@@ -94,3 +94,10 @@ def test_chunks_are_split_and_neighbours_found_across_them(monkeypatch, size):
     found = {entry: own for entry, own in latest.items() if own[1] is not None}
     assert found == {i + 1: (i, kind) for i, kind in enumerate(wanted) if kind is not None}
     assert max(map(len, (value[0] for value in checks.chunks.values.values()))) <= 5 * balances._ENTRY.itemsize
+
+
+def test_an_account_without_changed_findings_gives_no_table():
+    checks = BalanceChecks()
+    checks.init(Stored())
+    entries = pd.DataFrame({"id": [1, 2], "moved": [5.0, 5.0], "balance": [5.0, 10.0], "body": [1, 2]})
+    assert not list(checks.handleInputRows((1,), iter([entries]), None))
