@@ -9,6 +9,9 @@ Whole stretches are compared first, which settles copies at once; then single wi
 but only where documents share a mark and not the stretch. A filter of fixed size
 leaves out marks seen in one document alone. When it is too full to do so, the
 table of stretches is still far smaller than the texts.
+
+Texts are moved between tasks only if their document is listed in the table that they are
+joined with; a filter over its ids finds the others where they are read.
 """
 
 from __future__ import annotations
@@ -17,10 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.sketches import LOG_WORDS, seen_filters
+from ledgerflow.llm.sketches import LOG_WORDS, SeenFilters, seen_filters
 from ledgerflow.llm.spans import Words, byte_fold, lists, mix, signed, slices
 from ledgerflow.llm.tables import keep, short_lived
 
@@ -45,6 +50,21 @@ def _stretches(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return start[first], np.diff(np.append(first, len(start))), marks[first]
 
 
+def _ids(batch: pa.RecordBatch) -> np.ndarray:
+    return mix(pc.fill_null(batch.column("doc_id").cast(pa.int64()), 0).to_numpy().view(np.uint64))
+
+
+def _listed(table: DataFrame, log_words: int) -> Broadcast[SeenFilters]:
+    """A filter over the doc_ids of ``table``, smaller than that of the marks, as a document has many."""
+    return seen_filters(table.select("doc_id"), lambda batch: iter([_ids(batch)]), max(log_words - 3, 5), ("once",))
+
+
+def _chosen(batches: Iterator[pa.RecordBatch], listed: Broadcast[SeenFilters], inside: bool = True) -> Iterator[pa.RecordBatch]:
+    """Rows of documents that may be listed, or those of all others."""
+    for batch in batches:
+        yield batch.filter(pa.array(listed.value.has(_ids(batch)) == inside))
+
+
 def repeated_passages(documents: DataFrame, window: int = 50, log_words: int = LOG_WORDS) -> DataFrame:
     """Words to remove: ``doc_id``, ``first`` and ``last`` (exclusive, in words from 0), possibly overlapping.
 
@@ -94,19 +114,20 @@ def repeated_passages(documents: DataFrame, window: int = 50, log_words: int = L
         F.col("doc_id"), F.col("first").cast("long"), (F.col("first") + F.col("count") - 1 + window).cast("long").alias("last")
     )
     # Any document that holds a window first also holds the stretch around it first, so later copies can be left out.
-    single = _windows(texts, placed.where("not copy"), window)
+    single = _windows(texts, placed.where("not copy"), window, log_words)
     origin = single.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     origin = keep(origin.drop("high"), "shared-windows")
     rest = single.join(origin, "window").where("doc_id > low").select("doc_id", "first", (F.col("first") + window).alias("last"))
     return copies.union(rest)
 
 
-def _windows(texts: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
+def _windows(texts: DataFrame, stretches: DataFrame, window: int, log_words: int) -> DataFrame:
     """``doc_id``, ``first`` word and hash of each ``window`` in stretches whose mark several documents have."""
     shared = stretches.groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     shared = keep(shared.select("mark"), "shared-marks")
     wanted = stretches.join(shared, "mark").groupBy("doc_id").agg(F.collect_set(F.struct("first", "count")).alias("wanted"))
     wanted = keep(wanted, "wanted-stretches")
+    listed = _listed(wanted, log_words)
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +144,8 @@ def _windows(texts: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
                     names=["doc_id", "first", "windows"],
                 )
 
-    found = texts.join(wanted, "doc_id").mapInArrow(hashes, "doc_id long, first int, windows array<long>")
+    few = texts.mapInArrow(lambda batches: _chosen(batches, listed), texts.schema)
+    found = few.join(wanted, "doc_id").mapInArrow(hashes, "doc_id long, first int, windows array<long>")
     return keep(found, "windows").select("doc_id", "first", F.posexplode("windows").alias("place", "window")).select(
         "doc_id", (F.col("first") + F.col("place")).cast("long").alias("first"), "window"
     )
@@ -141,7 +163,10 @@ def drop_repeated_passages(documents: DataFrame, window: int = 50, log_words: in
             F.collect_list(F.struct("first", "last")).alias("passages")
         )
         passages = keep(passages, "passages", lasting=True)
-    joined = rest.join(passages, rest["doc_id"] == passages["doc_id"], "left").drop(passages["doc_id"])
+        listed = _listed(passages, log_words)
+    few = rest.mapInArrow(lambda batches: _chosen(batches, listed), rest.schema)
+    joined = few.join(passages, few["doc_id"] == passages["doc_id"], "left").drop(passages["doc_id"])
+    whole = rest.withColumn("passages", F.lit(None).cast(passages.schema["passages"].dataType))
     names = rest.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,4 +197,5 @@ def drop_repeated_passages(documents: DataFrame, window: int = 50, log_words: in
                     names=[*names, "n_words", "n_removed"],
                 )
 
-    return joined.mapInArrow(cut, rest.selectExpr("*", "0L n_words", "0L n_removed").schema)
+    schema = rest.selectExpr("*", "0L n_words", "0L n_removed").schema
+    return joined.mapInArrow(cut, schema).union(whole.mapInArrow(lambda batches: cut(_chosen(batches, listed, False)), schema))

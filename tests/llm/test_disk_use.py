@@ -38,3 +38,25 @@ def test_tables_stay_small_beside_the_texts_and_are_removed(spark, monkeypatch,
     assert found.count() == len(texts)
     assert max(most) < share * sum(len(text) for _, text in texts) / 2
     assert len(set(tables(spark)) - before) == 1
+
+
+def test_only_texts_that_lose_words_are_shuffled(spark):
+    rng = random.Random(6)
+    # Made-up texts; two documents repeat the passage of the first.
+    texts = [(i, " ".join(f"{rng.getrandbits(32):x}" for _ in range(60))) for i in range(1000)]
+    texts += [(1000 + i, f"new{i} {texts[0][1]}") for i in range(2)]
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    old = {name: spark.conf.get(name, None) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, "-1")
+        found = drop_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string"), log_words=14)
+        rows = found.collect()
+    finally:
+        for name, value in old.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert {row["doc_id"]: row["text"] for row in rows} == dict(texts[:1000]) | {1000: "new0", 1001: "new1"}
+    leaves = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    parts = [leaves.apply(i) for i in range(leaves.size())]
+    moved = [part.getRuntimeStatistics().rowCount().get() for part in parts if "ShuffleQueryStage" in part.nodeName()]
+    assert moved and sum(moved) < 100
