@@ -11,7 +11,9 @@ leaves out marks seen in one document alone. When it is too full to do so, the
 table of stretches is still far smaller than the texts.
 
 Texts are moved between tasks only if their document is listed in the table that they are
-joined with; a filter over its ids finds the others where they are read.
+joined with; a filter over its ids finds the others where they are read. These joins never
+broadcast: else one task would filter and cut texts in two Python workers at once, and an
+executor would hold twice as many of them.
 """
 
 from __future__ import annotations
@@ -145,7 +147,7 @@ def _windows(texts: DataFrame, stretches: DataFrame, window: int, log_words: int
                 )
 
     few = texts.mapInArrow(lambda batches: _chosen(batches, listed), texts.schema)
-    found = few.join(wanted, "doc_id").mapInArrow(hashes, "doc_id long, first int, windows array<long>")
+    found = few.join(wanted.hint("merge"), "doc_id").mapInArrow(hashes, "doc_id long, first int, windows array<long>")
     return keep(found, "windows").select("doc_id", "first", F.posexplode("windows").alias("place", "window")).select(
         "doc_id", (F.col("first") + F.col("place")).cast("long").alias("first"), "window"
     )
@@ -165,7 +167,7 @@ def drop_repeated_passages(documents: DataFrame, window: int = 50, log_words: in
         passages = keep(passages, "passages", lasting=True)
         listed = _listed(passages, log_words)
     few = rest.mapInArrow(lambda batches: _chosen(batches, listed), rest.schema)
-    joined = few.join(passages, few["doc_id"] == passages["doc_id"], "left").drop(passages["doc_id"])
+    joined = few.join(passages.hint("merge"), few["doc_id"] == passages["doc_id"], "left").drop(passages["doc_id"])
     whole = rest.withColumn("passages", F.lit(None).cast(passages.schema["passages"].dataType))
     names = rest.columns
 

@@ -60,3 +60,21 @@ def test_only_texts_that_lose_words_are_shuffled(spark):
     parts = [leaves.apply(i) for i in range(leaves.size())]
     moved = [part.getRuntimeStatistics().rowCount().get() for part in parts if "ShuffleQueryStage" in part.nodeName()]
     assert moved and sum(moved) < 100
+
+
+def test_no_task_handles_texts_in_two_python_workers(spark, monkeypatch):
+    # Made-up texts; the tables they are joined with are small enough to be broadcast.
+    passage = " ".join(f"w{i}" for i in range(60))
+    texts = [(0, passage), (1, f"new {passage}"), (2, "short")]
+    plans = []
+
+    def watched(rows, *args, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return keep(rows, *args, **options)
+
+    monkeypatch.setattr(substring_dedup, "keep", watched)
+    found = drop_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string"), log_words=14)
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert {row["doc_id"]: row["text"] for row in found.collect()} == {0: passage, 1: "new", 2: "short"}
+    joined = [plan for plan in plans if "Join" in plan and plan.count("MapInArrow") > 1]
+    assert len(joined) == 2 and not any("BroadcastHashJoin" in plan for plan in joined)
